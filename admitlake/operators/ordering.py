@@ -58,3 +58,27 @@ def first_n(df: DataFrame, order: list, n: int, seq_col: str = "seq") -> DataFra
         # At most n rows: a single ordered window over them is bounded.
         return top.withColumn(seq_col, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     return with_sequence(df, order, seq_col).where(F.col(seq_col) <= n)
+
+
+def with_running_max(df: DataFrame, order: list, value_col: str, out_col: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Adds ``out_col``: the greatest ``value_col`` of all rows strictly
+    before each row in ``order`` (NULL for the first row), computed as a
+    distributed prefix: per range partition maxima, their running maxima as
+    broadcast offsets, then a running maximum inside each partition."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = _order_cols(order)
+    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    part_max = ranged.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
+    # One row per range partition: bounded by ``n`` and safe to broadcast.
+    carry = part_max.select(
+        "_part",
+        F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    in_part = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(carry), "_part")
+        .withColumn(out_col, F.greatest(F.max(value_col).over(in_part), F.col("_carry")))
+        .drop("_part", "_carry")
+    )
