@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from admitlake.session import ship_package
 
 WS = r"[\s\x1c-\x1f]"
 _WS_RUN = rf"(?U){WS}+"
@@ -90,6 +91,7 @@ def clean_text(c: Column) -> Column:
     Only texts holding ``&`` or ``<`` are sent to Python (others arrive as NULL
     in the Arrow batch and cost nothing); the white-space rules stay in the JVM.
     """
+    ship_package()
     needs_python = c.contains("&") | c.contains("<")
     decoded = F.when(needs_python, _decode_markup_udf(F.when(needs_python, c))).otherwise(c)
     collapsed = collapse_ws(decoded)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.robots import RobotsCache
 from admitlake.functions.urls import url_host, url_scheme
+from admitlake.session import ship_package
 
 AUDIT_SCHEMA = (
     "page_id long, agent string, url string, host string, valid boolean, "
@@ -45,6 +46,7 @@ def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*
     holding most pages would otherwise become one task).  The per-host flag is
     an aggregate, combined map-side, joined back on (host, agent).
     """
+    ship_package(pages.sparkSession)
     url = F.col("url")
     scheme, host = url_scheme(url), url_host(url)
     base = pages.select(

@@ -194,3 +194,16 @@ def duplicate_url_report(spark: SparkSession, d: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, d: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     start = loading.read_marks(spark, read_table(spark, d, "ingest_marks"), [source]).first()["last_seen"]
     return quality.late_rows_report(_records(spark, d), int(start))
+
+
+def standardize_with_live_model(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """Standardizes the landed records' names by asking a text model once per
+    distinct text (a local model file when given and loadable, else the
+    rule-based stand-in)."""
+    from admitlake.operators.models import default_model_factory
+
+    out = inference.standardize_records(
+        _records(spark, d), _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
+        model=default_model_factory(model_path),
+    )
+    return out.select("landing_id", "university", "program", "llm_generated_program", "llm_generated_university")

@@ -35,3 +35,52 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
 def job_clock() -> _dt.datetime:
     """Wall-clock time for ``updated_at`` stamps: UTC, naive, microseconds."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+_SHIPPED: dict = {}
+
+
+def _package_zip() -> bytes:
+    import io
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Makes this package importable by the session's Python workers.
+
+    The package is zipped and written to the shared work root through the
+    Hadoop file-system API, then registered with ``addPyFile`` so every
+    executor fetches it once.  Done once per Spark context; a cluster whose
+    executors already have the package installed loses nothing by it.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    data = _package_zip()
+    target = f"{shared_work_root(spark)}/admitlake/_code/{uuid.uuid4().hex}/admitlake.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED[key] = target
