@@ -1,0 +1,175 @@
+"""DuckDB SQL stating what several jobs return, used to test them.
+
+Each constant is SQL over the stored tables registered as views under their
+names (``applicants``, ``result_records``, ``ingest_marks`` ...).  Means and
+percentages are computed in exact integer arithmetic and rounded half up, as
+the jobs do.  Jobs whose rules need Python (HTML, entities, similarity) have
+no SQL here.
+"""
+
+from __future__ import annotations
+
+# Python white space plus Unicode separators, for stripping in SQL.
+_WS = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
+
+
+def _mean(expr: str, cond: str, places: int) -> str:
+    scaled = f"CAST(round(({expr}) * 1e12) AS HUGEINT)"
+    s = f"sum(CASE WHEN {cond} THEN {scaled} END)"
+    n = f"count(CASE WHEN {cond} THEN {expr} END)"
+    return (f"(CASE WHEN {n} = 0 THEN NULL ELSE CAST((2 * {s} * {10 ** places} + {n} * 1000000000000) "
+            f"// (2 * {n} * 1000000000000) AS DOUBLE) / {10 ** places} END)")
+
+
+def _pct(num: str, den: str, places: int) -> str:
+    return (f"(CASE WHEN {den} = 0 THEN NULL ELSE CAST((CAST({num} AS HUGEINT) * {200 * 10 ** places} + {den}) "
+            f"// (2 * CAST({den} AS HUGEINT)) AS DOUBLE) / {10 ** places} END)")
+
+
+def _has(col: str, text: str) -> str:
+    return f"coalesce(contains(lower({col}), '{text}'), false)"
+
+
+_COHORT = "status = 'Accepted' AND " + _has("term", "2026") + " AND coalesce(lower(degree) = 'phd', false)"
+
+TOTAL_ENTRIES_SQL = "SELECT count(*) AS total_entries FROM applicants"
+
+TERM_COUNT_SQL = "SELECT count(*) FILTER (WHERE term = 'Fall 2026') AS q1_fall_2026_count FROM applicants"
+
+PCT_INTERNATIONAL_SQL = (
+    "SELECT coalesce(" + _pct("count(*) FILTER (WHERE us_or_international = 'International')", "count(*)", 2)
+    + ", 0.0) AS q2_pct_international FROM applicants"
+)
+
+SCORE_AVERAGES_SQL = (
+    "SELECT "
+    + _mean("gpa", "gpa BETWEEN 0 AND 4", 2) + " AS q3_avg_gpa, "
+    + _mean("gre", "gre BETWEEN 130 AND 340", 2) + " AS q3_avg_gre, "
+    + _mean("gre_v", "gre_v BETWEEN 130 AND 170", 2) + " AS q3_avg_gre_v, "
+    + _mean("gre_aw", "gre_aw BETWEEN 0 AND 6", 2) + " AS q3_avg_gre_aw FROM applicants"
+)
+
+GPA_AMERICAN_SQL = (
+    "SELECT " + _mean("gpa", "us_or_international = 'American' AND term = 'Fall 2026' AND gpa BETWEEN 0 AND 4", 2)
+    + " AS q4_avg_gpa_american_fall2026 FROM applicants"
+)
+
+PCT_ACCEPTED_SQL = (
+    "SELECT coalesce(" + _pct("count(*) FILTER (WHERE term = 'Fall 2026' AND status = 'Accepted')",
+                              "count(*) FILTER (WHERE term = 'Fall 2026')", 2)
+    + ", 0.0) AS q5_pct_accepted_fall2026 FROM applicants"
+)
+
+GPA_ACCEPTED_SQL = (
+    "SELECT " + _mean("gpa", "status = 'Accepted' AND term = 'Fall 2026' AND gpa BETWEEN 0 AND 4", 2)
+    + " AS q6_avg_gpa_accepted_fall2026 FROM applicants"
+)
+
+SCHOOL_PROGRAM_COUNT_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _has("llm_generated_university", "johns hopkins") + " AND "
+    + _has("llm_generated_program", "computer science")
+    + " AND coalesce(lower(degree) = 'masters', false)) AS q7_school_masters_cs FROM applicants"
+)
+
+COHORT_COUNT_RAW_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _COHORT + " AND " + _has("program", "computer science") + " AND ("
+    + " OR ".join(_has("program", s) for s in ["georgetown", "mit", "stanford", "carnegie mellon"])
+    + ")) AS q8_raw_top4_phd_cs_2026 FROM applicants"
+)
+
+COHORT_COUNT_STANDARDIZED_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _COHORT + " AND " + _has("llm_generated_program", "computer science")
+    + " AND (" + " OR ".join(_has("llm_generated_university", s) for s in
+                             ["georgetown", "massachusetts institute", " mit", "stanford", "carnegie mellon"])
+    + ")) AS q9_llm_top4_phd_cs_2026 FROM applicants"
+)
+
+TOP_PROGRAMS_SQL = (
+    "SELECT llm_generated_program AS program, count(*) AS total, "
+    "count(*) FILTER (WHERE status = 'Accepted') AS accepted, "
+    + _pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 1) + " AS rate_pct "
+    "FROM applicants WHERE llm_generated_program IS NOT NULL GROUP BY llm_generated_program "
+    "HAVING count(*) >= 10 ORDER BY rate_pct DESC, program ASC LIMIT 5"
+)
+
+GPA_BY_STATUS_SQL = (
+    "SELECT status, count(*) AS n, " + _mean("gpa", "true", 3) + " AS avg_gpa FROM applicants "
+    "WHERE status IN ('Accepted', 'Rejected', 'Waitlisted') AND gpa IS NOT NULL "
+    "GROUP BY status ORDER BY avg_gpa DESC, status ASC LIMIT 5"
+)
+
+ACCEPTANCE_BY_TERM_SQL = (
+    "SELECT term, count(*) AS total, count(*) FILTER (WHERE status = 'Accepted') AS accepted, "
+    + _pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 2) + " AS pct_accepted, "
+    + _mean("gpa", "gpa BETWEEN 0 AND 4", 2) + " AS avg_gpa "
+    "FROM applicants WHERE term IS NOT NULL GROUP BY term"
+)
+
+SUMMARY_METRICS_SQL = (
+    "SELECT CAST(count(*) AS DOUBLE) AS total_applicants, "
+    "CAST(count(DISTINCT llm_generated_university) AS DOUBLE) AS distinct_universities, "
+    "CAST(count(DISTINCT llm_generated_program) AS DOUBLE) AS distinct_programs, "
+    + _mean("gpa", "gpa BETWEEN 0 AND 4", 3) + " AS avg_gpa, "
+    + _pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 2) + " AS pct_accepted FROM applicants"
+)
+
+_RESULT_ID = "TRY_CAST(nullif(regexp_extract(url, '([0-9]+)[^0-9]*$', 1), '') AS BIGINT)"
+
+RESULT_IDS_SQL = f"SELECT landing_id, url, {_RESULT_ID} AS result_id FROM result_records"
+
+
+def _score_sql(col: str) -> str:
+    s = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+SCORES_SQL = (
+    "SELECT landing_id, " + ", ".join(f"{_score_sql(c)} AS {c}" for c in ["gpa", "gre", "gre_v", "gre_aw"])
+    + " FROM result_records"
+)
+
+MARKS_OF_SOURCES_SQL = (
+    "SELECT w.source, coalesce(m.last_seen, 0) AS last_seen, m.updated_at FROM "
+    "(VALUES ('results_feed'), ('backfill_feed'), ('manual_upload'), ('unseen_feed')) w(source) "
+    "LEFT JOIN ingest_marks m ON m.source = w.source"
+)
+
+NEXT_BATCH_SQL = (
+    f"WITH c AS (SELECT landing_id, {_RESULT_ID} AS result_id "
+    "FROM result_records) "
+    "SELECT row_number() OVER (ORDER BY coalesce(result_id, 0), landing_id) AS seq, landing_id, result_id "
+    "FROM c WHERE coalesce(result_id, 0) > 0 ORDER BY seq LIMIT 500"
+)
+
+_FIELDS = ["university", "program", "raw_program", "degree", "status", "notification_date", "date_added",
+           "semester", "year", "student_type", "url", "comments", "gpa", "gre", "gre_v", "gre_aw"]
+
+FIRST_RECORD_KEYS_SQL = (
+    "SELECT source_file, count(*) AS records, list_sort(arg_min(list_filter(["
+    + ", ".join(f"CASE WHEN {f} IS NOT NULL THEN '{f}' END" for f in _FIELDS)
+    + "], lambda x: x IS NOT NULL), landing_id)) AS first_keys FROM result_records GROUP BY source_file"
+)
+
+DUPLICATE_URLS_SQL = (
+    "SELECT url, count(DISTINCT landing_id) AS copies, count(DISTINCT status) AS statuses, "
+    "count(DISTINCT {" + ", ".join(f"'{f}': {f}" for f in _FIELDS) + "}) > 1 AS conflicting "
+    "FROM result_records WHERE url IS NOT NULL AND url <> '' GROUP BY url HAVING count(DISTINCT landing_id) >= 2"
+)
+
+LATE_ROWS_SQL = (
+    "WITH s AS (SELECT coalesce(max(last_seen) FILTER (WHERE source = 'results_feed'), 0) AS m0 FROM ingest_marks), "
+    f"r AS (SELECT source_file, landed_at, {_RESULT_ID} AS rid "
+    "FROM result_records), "
+    "f AS (SELECT source_file, min(landed_at) AS landed_at, count(*) AS rows, max(rid) AS top FROM r GROUP BY 1), "
+    "o AS (SELECT *, greatest(coalesce(max(top) OVER (ORDER BY landed_at, source_file "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), (SELECT m0 FROM s)) AS mark_before FROM f) "
+    "SELECT o.source_file, o.rows, count(*) FILTER (WHERE r.rid IS NULL OR r.rid <= o.mark_before) AS late_rows, "
+    "o.mark_before, greatest(o.mark_before, coalesce(o.top, 0)) AS mark_after "
+    "FROM o JOIN r USING (source_file) GROUP BY o.source_file, o.rows, o.mark_before, o.top"
+)
+
+VOCABULARY_SQL = (
+    f"SELECT line_no, regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') AS name FROM university_names "
+    f"WHERE regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') <> ''"
+)
