@@ -84,3 +84,16 @@ def ship_package(spark: SparkSession | None = None) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED[key] = target
+
+
+def spread_for_python(df, spark: SparkSession | None = None):
+    """Round-robin ``df`` over the cluster's cores before a Python-heavy step.
+
+    Distinct-value sets are small after their shuffle, so adaptive execution
+    coalesces them into very few partitions, which would leave one Python
+    worker doing all the scoring.  An explicit repartition by number is kept
+    as asked, and costs one shuffle of the (small) distinct set.
+    """
+    spark = spark or df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
