@@ -7,31 +7,20 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.text import collapse_ws
 
-# English month names: full name and three-letter short form.
-MONTHS = [
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-]
+# Month name, day of one or two digits, four-digit year.
+LISTING_DATE_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
 
 
 def parse_listing_date(c: Column) -> Column:
     """``Jun 02, 2026`` / ``January 15, 2025`` / ``jun 2, 2026`` to a DATE.
 
-    White-space runs collapse to one space first.  The month name is matched
-    case-insensitively against the full or short English names; the day may
-    carry a leading zero.  Impossible dates (``Feb 30, 2026``), extra words and
-    blanks give NULL.
+    White-space runs collapse to one space first.  The month is an English
+    short or full name, matched case-insensitively (Spark's date parser is);
+    the day may carry a leading zero.  Impossible dates (``Feb 30, 2026``),
+    extra words and blanks give NULL.
     """
     s = collapse_ws(c)
-    parts = F.regexp_extract_all(s, F.lit(r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"), 0)
-    month_txt = F.lower(F.regexp_extract(s, r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 1))
-    day = F.regexp_extract(s, r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 2)
-    year = F.regexp_extract(s, r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 3)
-    month_no = F.lit(None).cast("int")
-    for i, name in enumerate(MONTHS, start=1):
-        month_no = F.when(
-            (month_txt == name.lower()) | (month_txt == name[:3].lower()), F.lit(i)
-        ).otherwise(month_no)
-    ok = (F.size(parts) > 0) & month_no.isNotNull()
-    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(
+        s.rlike(LISTING_DATE_SHAPE),
+        F.coalesce(F.try_to_date(s, "MMM d, yyyy"), F.try_to_date(s, "MMMM d, yyyy")),
+    )

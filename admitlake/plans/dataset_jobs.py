@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from admitlake.functions.text import strip_ws
 from admitlake.operators import analytics, audit, cleaning, conform, extraction, inference, names
 from admitlake.sources import vocabulary
+from admitlake.session import spread_rows
 from admitlake.sources.tables import read_table
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "result_records")
+    return spread_rows(read_table(spark, d, "result_records"))
 
 
 def _applicants(spark: SparkSession, d: str) -> DataFrame:
@@ -119,7 +120,7 @@ def approx_summary_metrics(spark: SparkSession, d: str) -> DataFrame:
 # Listing pages.
 
 def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "result_pages")
+    return spread_rows(read_table(spark, d, "result_pages"))
 
 
 def group_entry_rows(spark: SparkSession, d: str) -> DataFrame:

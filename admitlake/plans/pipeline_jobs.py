@@ -15,7 +15,7 @@ from admitlake.operators.loading import DEFAULT_SOURCE
 from admitlake.plans import load_jobs
 from admitlake.plans.store import ApplicantsTable, VersionedTable
 from admitlake.schemas import ANALYSIS_SUMMARY, INGEST_MARKS, RECORD_FIELDS
-from admitlake.session import job_clock, new_job_dir
+from admitlake.session import job_clock, new_job_dir, spread_rows
 from admitlake.sources import json_records, staging, vocabulary
 from admitlake.sources.tables import read_table, table_path
 
@@ -24,7 +24,7 @@ DEFAULT_MARK_SOURCES = ["results_feed", "backfill_feed", "manual_upload", "unsee
 
 
 def _records(spark, d):
-    return read_table(spark, d, "result_records")
+    return spread_rows(read_table(spark, d, "result_records"))
 
 
 def _warehouse(spark: SparkSession, d: str, job: str):
@@ -76,7 +76,7 @@ def crawl_to_records(spark: SparkSession, d: str, max_entries: int = extraction.
     """The records a sequential crawl of the stored pages collects, written
     as JSON Lines in crawl order; returns them with ``seq``."""
     root = out_dir or new_job_dir(spark, "crawl_to_records")
-    pages = read_table(spark, d, "result_pages")
+    pages = spread_rows(read_table(spark, d, "result_pages"))
     entries = extraction.listing_entries(pages).checkpoint()
     kept = extraction.take_crawl_prefix(pages, entries, max_entries).select("page_id", "entry_no", "seq")
     records = extraction.extract_entries(entries).join(kept, ["page_id", "entry_no"])

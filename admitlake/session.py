@@ -97,3 +97,15 @@ def spread_for_python(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n)
+
+
+def spread_rows(df, spark: SparkSession | None = None):
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions than cores (a small table in one Parquet row group), so that
+    per-row text rules and Python steps run in parallel.  Large inputs, which
+    already split into many partitions, pass through unchanged."""
+    spark = spark or df.sparkSession
+    n = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)

@@ -65,3 +65,18 @@ def test_title_case_matches_python(spark):
 def test_best_match_equals_difflib(name, cands, cutoff):
     expected = difflib.get_close_matches(name, cands, n=1, cutoff=cutoff)
     assert best_match(name, cands, cutoff)[0] == (expected[0] if expected else None)
+
+
+def test_candidate_index_equals_plain_scan():
+    import random
+
+    from admitlake.functions.similarity import CandidateIndex
+
+    rng = random.Random(7)
+    alphabet = "abcde fgh"
+    cands = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 14))) for _ in range(300)]
+    index = CandidateIndex(cands)
+    for _ in range(300):
+        name = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 14)))
+        for cutoff in (0.3, 0.6, 0.86):
+            assert index.best(name, cutoff) == best_match(name, sorted(set(cands)), cutoff)
