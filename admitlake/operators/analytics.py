@@ -206,6 +206,14 @@ def acceptance_by_term(applicants: DataFrame) -> DataFrame:
     )
 
 
+REPORT_COLUMNS = [
+    "total_entries", "q1_fall_2026_count", "q2_pct_international", "q3_avg_gpa", "q3_avg_gre", "q3_avg_gre_v",
+    "q3_avg_gre_aw", "q4_avg_gpa_american_fall2026", "q5_pct_accepted_fall2026", "q6_avg_gpa_accepted_fall2026",
+    "q7_school_masters_cs", "q8_raw_top4_phd_cs_2026", "q9_llm_top4_phd_cs_2026", "q10_top_acceptance_programs",
+    "q11_gpa_by_status",
+]
+
+
 def analysis_report(applicants: DataFrame, limit: int = 5) -> DataFrame:
     """Every question in one row: the scalar questions share one scan and one
     aggregate; the two ranked lists are folded into sorted arrays of at most
@@ -241,7 +249,10 @@ def analysis_report(applicants: DataFrame, limit: int = 5) -> DataFrame:
             ),
         ).alias("q11_gpa_by_status")
     )
-    return scalars.crossJoin(q10).crossJoin(q11)
+    # Three one-row results with disjoint columns: stacked and folded into
+    # one row by a global aggregate, so no join is needed.
+    parts = scalars.unionByName(q10, allowMissingColumns=True).unionByName(q11, allowMissingColumns=True)
+    return parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in REPORT_COLUMNS])
 
 
 SUMMARY_METRICS = ["total_applicants", "distinct_universities", "distinct_programs", "avg_gpa", "pct_accepted"]

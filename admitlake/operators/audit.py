@@ -35,7 +35,8 @@ def _verdicts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf
 
 
-def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*",)) -> DataFrame:
+def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*",),
+               broadcast_hosts: int = 1_000_000) -> DataFrame:
     """One row per page and agent: whether the url is valid (scheme and
     host), whether the host's robots rules allow it for the agent (NULL for
     invalid urls; a host without rules allows all), the agent's crawl delay,
@@ -44,7 +45,8 @@ def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*
     The rules table holds one row per host; joining it carries each host's
     text to its urls, so Python never needs the pages grouped by host (a host
     holding most pages would otherwise become one task).  The per-host flag is
-    an aggregate, combined map-side, joined back on (host, agent).
+    an aggregate, combined map-side, joined back on (host, agent).  Both
+    small sides are broadcast after their row counts are checked.
     """
     ship_package(pages.sparkSession)
     url = F.col("url")
@@ -55,18 +57,25 @@ def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*
         ((scheme != "") & (host != "")).alias("valid"),
     )
     rules = crawl_rules.select(F.lower(F.col("host")).alias("host"), "robots_txt")
+    if rules.count() <= broadcast_hosts:
+        # One row per host, counted: broadcast, so the pages of a host holding
+        # most urls are never gathered into one task by a shuffle on host.
+        rules = F.broadcast(rules)
     # The agent list is a parameter of a few names: each url row fans out to it.
     rows = base.withColumn("agent", F.explode(F.array(*[F.lit(a) for a in agents]))).join(
         rules, "host", "left"
     )
+    # The verdicts are read twice (per-host flag and rows): written once.
     judged = rows.select("page_id", "agent", "url", "host", "valid", "robots_txt").mapInPandas(
         _verdicts, AUDIT_SCHEMA
-    )
+    ).drop("robots_txt").checkpoint()
     per_host = (
         judged.where(F.col("valid"))
         .groupBy("host", "agent")
         .agg(F.bool_and("allowed").alias("host_all_allowed"))
     )
+    if per_host.count() <= broadcast_hosts * max(1, len(agents)):
+        per_host = F.broadcast(per_host)
     return judged.join(per_host, ["host", "agent"], "left").select(
         "page_id", "agent", "url", "host", "valid", "allowed", "crawl_delay",
         F.when(F.col("valid"), F.col("host_all_allowed")).alias("host_all_allowed"),

@@ -13,9 +13,13 @@ from admitlake.operators.ordering import first_n
 from admitlake.schemas import APPLICANT_COLUMNS, INGEST_MARKS
 
 DEFAULT_SOURCE = "results_feed"
+# Batches with at most this many distinct urls are broadcast to the stored
+# table's scan instead of shuffling the stored url column.
+BROADCAST_BATCH_URLS = 2_000_000
 
 
-def new_rows(stored: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
+def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
+             broadcast_rows: int = BROADCAST_BATCH_URLS) -> DataFrame:
     """Batch rows an insert-if-absent on ``url`` adds to ``stored``.
 
     A row with a NULL url never conflicts and is always added.  Of the rows
@@ -24,7 +28,10 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame
 
     The first row per url is picked by an aggregate (``min_by``), which
     combines map-side, so a url repeated many times never lands in one task
-    as a group.  Output: the applicant columns without ``p_id``, plus ``order``.
+    as a group.  A batch of at most ``broadcast_rows`` distinct urls (counted
+    first) is checked against the stored table by a broadcast probe; larger
+    batches use a shuffled anti join.  Output: the applicant columns without
+    ``p_id``, plus ``order``.
     """
     cols = [c for c in APPLICANT_COLUMNS if c != "p_id"]
     keep = [c for c in cols + order if c != "url"]
@@ -37,7 +44,13 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame
         .select("url", "r.*")
     )
     stored_urls = stored.select("url").where(F.col("url").isNotNull())
-    fresh = firsts.join(stored_urls, "url", "left_anti")
+    if firsts.count() <= broadcast_rows:
+        # A batch of checked size: its urls are broadcast and the stored url
+        # column is only scanned and probed, never shuffled.
+        hits = stored_urls.join(F.broadcast(firsts.select("url")), "url", "left_semi").distinct()
+        fresh = firsts.join(F.broadcast(hits), "url", "left_anti")
+    else:
+        fresh = firsts.join(stored_urls, "url", "left_anti")
     null_urls = batch.where(F.col("url").isNull())
     out = list(dict.fromkeys(cols + order))
     return fresh.select(*out).unionByName(null_urls.select(*out))

@@ -140,9 +140,8 @@ def extract_entries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def take_crawl_prefix(spark: SparkSession, d: str) -> DataFrame:
-    pages = _pages(spark, d)
-    entries = extraction.listing_entries(pages).checkpoint()
-    return extraction.take_crawl_prefix(pages, entries).select("page_id", "entry_no", "seq")
+    _, kept = extraction.crawl_entries(_pages(spark, d))
+    return kept.select("page_id", "entry_no", "seq")
 
 
 def audit_urls(spark: SparkSession, d: str) -> DataFrame:

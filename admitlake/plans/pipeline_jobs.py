@@ -77,8 +77,8 @@ def crawl_to_records(spark: SparkSession, d: str, max_entries: int = extraction.
     as JSON Lines in crawl order; returns them with ``seq``."""
     root = out_dir or new_job_dir(spark, "crawl_to_records")
     pages = spread_rows(read_table(spark, d, "result_pages"))
-    entries = extraction.listing_entries(pages).checkpoint()
-    kept = extraction.take_crawl_prefix(pages, entries, max_entries).select("page_id", "entry_no", "seq")
+    entries, kept = extraction.crawl_entries(pages, max_entries)
+    kept = kept.select("page_id", "entry_no", "seq")
     records = extraction.extract_entries(entries).join(kept, ["page_id", "entry_no"])
     out = records.select("seq", *RECORD_FIELDS)
     (out.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite")

@@ -82,3 +82,28 @@ def test_audit_urls(spark):
     assert got[(1, "BadBot")] == (True, False, None, False)
     assert got[(3, "*")] == (True, True, None, True)
     assert got[(4, "*")] == (False, None, None, None)
+
+
+def test_incremental_crawl_equals_full_parse(spark):
+    rows = [(i, f"https://h/{i}", page(20, 100 * i)) for i in range(1, 9)]
+    rows[5] = (6, "https://h/6", None)
+    pages = pages_df(spark, rows)
+    full = extraction.take_crawl_prefix(pages, extraction.listing_entries(pages), 70)
+    for per_page in (1, 20, 100):
+        _, kept = extraction.crawl_entries(pages, 70, entries_per_page=per_page)
+        assert sorted(map(tuple, kept.select("page_id", "entry_no", "seq").collect())) == sorted(
+            map(tuple, full.select("page_id", "entry_no", "seq").collect()))
+    _, kept = extraction.crawl_entries(pages, 1000)
+    assert kept.count() == 100
+
+
+def test_insert_paths_agree(spark):
+    from admitlake.operators import loading
+    from admitlake.operators.conform import to_applicants
+    from tests.fixture_rows import landed, records
+
+    stored = to_applicants(records(spark, [landed(1, "u/1"), landed(2, None)])).drop("landing_id")
+    batch = to_applicants(records(spark, [landed(3, "u/1"), landed(4, "u/2"), landed(5, "u/2"), landed(6, None)]))
+    a = loading.new_rows(stored, batch, ["landing_id"]).collect()
+    b = loading.new_rows(stored, batch, ["landing_id"], broadcast_rows=0).collect()
+    assert sorted(r.landing_id for r in a) == sorted(r.landing_id for r in b) == [4, 6]
