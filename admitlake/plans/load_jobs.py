@@ -30,12 +30,14 @@ def new_batch_id() -> str:
 def insert_batch(table: ApplicantsTable, conformed: DataFrame, batch_id: str,
                  order: list[str]) -> int:
     """Insert-if-absent of ``conformed`` rows as batch ``batch_id``; returns
-    the number of rows added.  The batch's own earlier write (a replay) is
-    left out of the comparison and replaced."""
-    stored = table.read(exclude_batch=batch_id)
-    fresh = with_p_ids(new_rows(stored, conformed, order), max_p_id(stored))
-    table.append(fresh, batch_id)
-    return table.spark.read.parquet(f"{table.data}/batch={batch_id}").count()
+    the number of rows added.  A batch that already committed (a replay after
+    a stop before its mark) is not written again."""
+    done = table.batches().get(batch_id)
+    if done is None:
+        stored = table.read(exclude_batch=batch_id)
+        fresh = with_p_ids(new_rows(stored, conformed, order), max_p_id(stored))
+        done = table.append(fresh, batch_id)
+    return table.spark.read.parquet(done).count()
 
 
 def bulk_load(spark: SparkSession, records: DataFrame, table: ApplicantsTable,

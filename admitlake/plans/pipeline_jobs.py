@@ -81,7 +81,7 @@ def crawl_to_records(spark: SparkSession, d: str, max_entries: int = extraction.
     kept = kept.select("page_id", "entry_no", "seq")
     records = extraction.extract_entries(entries).join(kept, ["page_id", "entry_no"])
     out = records.select("seq", *RECORD_FIELDS)
-    (out.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite")
+    (out.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("errorifexists")
         .option("ignoreNullFields", False).json(f"{root}/records"))
     return out
 
@@ -163,7 +163,7 @@ def standardize_records(spark: SparkSession, d: str) -> DataFrame:
     (out.withColumnRenamed("llm_generated_program", "llm-generated-program")
         .withColumnRenamed("llm_generated_university", "llm-generated-university")
         .repartitionByRange("landing_id").sortWithinPartitions("landing_id")
-        .write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/standardized"))
+        .write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/standardized"))
     return out.select("landing_id", "university", "program", "llm_generated_program", "llm_generated_university")
 
 
@@ -172,13 +172,13 @@ def refresh_applicants_from_records(spark: SparkSession, d: str) -> DataFrame:
     writes its output, and stored rows stay unchanged."""
     root, table, _, _ = _warehouse(spark, d, "refresh_applicants")
     cleaned = cleaning.clean_records(_records(spark, d))
-    cleaned.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/clean")
+    cleaned.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/clean")
     clean_back = spark.read.schema(cleaned.schema).json(f"{root}/clean")
     standardized = inference.standardize_records(
         clean_back, _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
         replies=read_table(spark, d, "model_replies"),
     )
-    standardized.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/standardized")
+    standardized.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/standardized")
     std_back = spark.read.schema(standardized.schema).json(f"{root}/standardized")
     conformed = conform.to_applicants(std_back)
     load_jobs.insert_batch(table, conformed, load_jobs.new_batch_id(), ["landing_id"])

@@ -1,18 +1,21 @@
 """Parquet-backed tables for the load jobs.
 
 ``ApplicantsTable`` is append-only: optional read-only base files (an
-existing table) plus one folder per appended batch, ``data/batch=<id>``.  A
-batch is written with overwrite of its own folder only, so replaying a batch
-rewrites it instead of adding it twice.
+existing table) plus one folder per appended batch, ``data/batch=<id>.<attempt>``.
+Only committed folders (``_SUCCESS`` present) belong to the table, so a batch
+whose write was cut off is simply written again as a new attempt, and a batch
+that did commit is never written twice.
 
 ``VersionedTable`` keeps small state tables (ingest marks, the stored
-summary) as immutable versions ``v=<n>``; a write adds the next version and
-never overwrites a path that may be read.  Only versions whose write
-committed (``_SUCCESS`` present) are visible.
+summary) as immutable versions ``v=<n>.<attempt>``; a write adds the next
+version and never overwrites a path that may be read.  Only versions whose
+write committed (``_SUCCESS`` present) are visible.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,10 @@ from admitlake.schemas import APPLICANT_COLUMNS, APPLICANTS
 from admitlake.sources.tables import list_dir, path_exists
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 class ApplicantsTable:
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
         self.spark = spark
@@ -29,28 +36,29 @@ class ApplicantsTable:
         self.data = f"{self.root}/data"
 
     def create_if_absent(self) -> None:
-        """Creates the table (an empty, typed folder) when it does not exist."""
-        if not path_exists(self.spark, self.data):
-            self.spark.createDataFrame([], APPLICANTS).write.mode("overwrite").parquet(
-                f"{self.data}/batch=created"
-            )
-
-    def batches(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in list_dir(self.spark, self.data) if n.startswith("batch=")]
+        """Creates the table (an empty, typed batch) when it has no batch yet."""
+        if not self.batches():
+            self.append(self.spark.createDataFrame([], APPLICANTS), "created")
+
+    def batches(self) -> dict[str, str]:
+        """Committed batches: batch id -> folder.  A folder whose write did not
+        finish (no ``_SUCCESS``) is not part of the table."""
+        out = {}
+        for name in list_dir(self.spark, self.data):
+            if name.startswith("batch=") and path_exists(self.spark, f"{self.data}/{name}/_SUCCESS"):
+                batch_id = name[len("batch="):].rsplit(".", 1)[0]
+                out.setdefault(batch_id, f"{self.data}/{name}")
+        return out
 
     def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """The whole table: base rows plus every appended batch, optionally
-        leaving one batch out (the one being rewritten)."""
+        """The whole table: base rows plus every committed batch, optionally
+        leaving one batch out."""
         parts = []
         if self.base_path is not None:
             parts.append(self.spark.read.parquet(self.base_path).select(*APPLICANT_COLUMNS))
-        if self.batches():
-            appended = self.spark.read.option("basePath", self.data).schema(
-                T.StructType(APPLICANTS.fields + [T.StructField("batch", T.StringType())])
-            ).parquet(self.data)
-            if exclude_batch is not None:
-                appended = appended.where(F.col("batch") != exclude_batch)
-            parts.append(appended.select(*APPLICANT_COLUMNS))
+        paths = [p for b, p in sorted(self.batches().items()) if b != exclude_batch]
+        if paths:
+            parts.append(self.spark.read.schema(APPLICANTS).parquet(*paths).select(*APPLICANT_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], APPLICANTS)
         out = parts[0]
@@ -58,10 +66,16 @@ class ApplicantsTable:
             out = out.unionByName(p)
         return out
 
-    def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Writes ``rows`` as batch ``batch_id``, replacing an earlier write of
-        the same batch."""
-        rows.select(*APPLICANT_COLUMNS).write.mode("overwrite").parquet(f"{self.data}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: str) -> str:
+        """Writes ``rows`` as batch ``batch_id`` unless that batch is already
+        committed (a replay), and returns the batch's folder.  Each attempt
+        writes a new folder; nothing is overwritten or removed."""
+        done = self.batches().get(batch_id)
+        if done is not None:
+            return done
+        path = f"{self.data}/batch={batch_id}.{_attempt()}"
+        rows.select(*APPLICANT_COLUMNS).write.mode("errorifexists").parquet(path)
+        return path
 
 
 class VersionedTable:
@@ -72,26 +86,30 @@ class VersionedTable:
         self.schema = schema
         self.base_path = base_path
 
-    def versions(self) -> list[int]:
+    def _committed(self) -> list[tuple[int, str]]:
         out = []
         for name in list_dir(self.spark, self.root):
             if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
+                out.append((int(name[2:].split(".", 1)[0]), f"{self.root}/{name}"))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        return [v for v, _ in self._committed()]
+
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.root}/v={v:010d}"
+    def _latest_path(self) -> str | None:
+        c = self._committed()
+        return c[-1][1] if c else None
 
     def read(self) -> DataFrame:
         """The newest committed version, else the base table, else empty."""
-        v = self.latest_version()
+        path = self._latest_path()
         names = [f.name for f in self.schema.fields]
-        if v is not None:
-            return self.spark.read.parquet(self._version_path(v)).select(*names)
+        if path is not None:
+            return self.spark.read.parquet(path).select(*names)
         if self.base_path is not None and path_exists(self.spark, self.base_path):
             return self.spark.read.parquet(self.base_path).select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -100,19 +118,21 @@ class VersionedTable:
 
     def last_tag(self) -> str | None:
         """The commit tag of the newest version (see ``write``)."""
-        v = self.latest_version()
-        if v is None:
+        path = self._latest_path()
+        if path is None:
             return None
-        row = self.spark.read.parquet(self._version_path(v)).select("_tag").limit(1).collect()
+        row = self.spark.read.parquet(path).select("_tag").limit(1).collect()
         return row[0][0] if row else None
 
     def write(self, df: DataFrame, tag: str | None = None) -> int:
         """Adds the next version holding ``df``; ``tag`` names the write (for
-        example a stream batch) so a replay can tell it is already done."""
+        example a stream batch) so a replay can tell it is already done.  A
+        version folder is never overwritten: an unfinished earlier attempt
+        keeps its folder and is ignored."""
         v = (self.latest_version() or 0) + 1
         names = [f.name for f in self.schema.fields]
         # A state table is a handful of rows; one file per version.
         df.select(*names).withColumn("_tag", F.lit(tag).cast("string")).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._version_path(v))
+            "errorifexists"
+        ).parquet(f"{self.root}/v={v:010d}.{_attempt()}")
         return v

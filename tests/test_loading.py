@@ -38,7 +38,7 @@ def test_insert_twice_adds_only_null_urls(spark):
     assert len({r.p_id for r in rows}) == 7
 
 
-def test_replayed_batch_is_rewritten_not_added(spark):
+def test_replayed_batch_is_not_added_twice(spark):
     table, _, _ = warehouse(spark)
     batch = to_applicants(records(spark, [landed(1, "u/1"), landed(2, None)]))
     load_jobs.insert_batch(table, batch, "same", ["landing_id"])
@@ -46,6 +46,22 @@ def test_replayed_batch_is_rewritten_not_added(spark):
     assert table.read().count() == 2
 
 
+def test_unfinished_batch_folder_is_ignored(spark):
+    import os
+
+    import pandas as pd
+
+    table, _, _ = warehouse(spark)
+    # A folder left by a write that stopped before committing (no _SUCCESS).
+    partial = f"{table.data}/batch=cut.attempt0".replace("file:", "")
+    os.makedirs(partial)
+    pd.DataFrame({"p_id": [99]}).to_parquet(os.path.join(partial, "part-0.parquet"))
+    assert table.read().count() == 0
+    batch = to_applicants(records(spark, [landed(1, "u/1")]))
+    assert load_jobs.insert_batch(table, batch, "cut", ["landing_id"]) == 1
+    assert table.read().count() == 1
+
+
 def test_bulk_load_limit_then_all(spark):
     table, marks, _ = warehouse(spark)
     out = load_jobs.bulk_load(spark, twelve_records(spark), table, marks, limit=5, now=NOW).first()

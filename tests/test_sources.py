@@ -53,9 +53,12 @@ def test_stage_and_profile(spark):
     df = records(spark, [landed(1, "u/1", source_file="f"), landed(2, None, source_file="f", program=None)])
     df.write.parquet(src_dir)
     target = new_job_dir(spark, "stage-dst")
+    paths = set()
     for _ in range(2):
         out = staging.stage_dataset(spark, src_dir, target).first()
-    assert out.rows == 2 and spark.read.parquet(target).count() == 2
+        paths.add(out.path)
+        assert out.rows == 2 and spark.read.parquet(out.path).count() == 2
+    assert len(paths) == 2
     prof = staging.profile_dataset(df).first()
     assert prof.records == 2 and "program" in prof.first_keys and prof.first_keys == sorted(prof.first_keys)
     with pytest.raises(Exception):
