@@ -224,7 +224,7 @@ def analysis_report(applicants: DataFrame, limit: int = 5) -> DataFrame:
         gpa_american_expr(), pct_accepted_expr(), gpa_accepted_expr(), school_program_count_expr(),
         cohort_count_raw_expr(), cohort_count_standardized_expr(),
     )
-    q10 = top_programs(applicants, lim).agg(
+    ranked_programs = top_programs(applicants, lim).agg(
         F.collect_list(F.struct("rate_pct", "program", "total", "accepted")).alias("l")
     ).select(
         F.transform(
@@ -237,7 +237,7 @@ def analysis_report(applicants: DataFrame, limit: int = 5) -> DataFrame:
             ),
         ).alias("q10_top_acceptance_programs")
     )
-    q11 = gpa_by_status(applicants, lim).agg(
+    ranked_statuses = gpa_by_status(applicants, lim).agg(
         F.collect_list(F.struct("avg_gpa", "status", "n")).alias("l")
     ).select(
         F.transform(
@@ -251,7 +251,8 @@ def analysis_report(applicants: DataFrame, limit: int = 5) -> DataFrame:
     )
     # Three one-row results with disjoint columns: stacked and folded into
     # one row by a global aggregate, so no join is needed.
-    parts = scalars.unionByName(q10, allowMissingColumns=True).unionByName(q11, allowMissingColumns=True)
+    parts = scalars.unionByName(ranked_programs, allowMissingColumns=True).unionByName(
+        ranked_statuses, allowMissingColumns=True)
     return parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in REPORT_COLUMNS])
 
 

@@ -57,47 +57,47 @@ def total_entries(spark: SparkSession, d: str) -> DataFrame:
     return analytics.total_entries(_applicants(spark, d))
 
 
-def q1_term_count(spark: SparkSession, d: str) -> DataFrame:
+def term_count(spark: SparkSession, d: str) -> DataFrame:
     return analytics.term_count(_applicants(spark, d))
 
 
-def q2_pct_international(spark: SparkSession, d: str) -> DataFrame:
+def pct_international(spark: SparkSession, d: str) -> DataFrame:
     return analytics.pct_international(_applicants(spark, d))
 
 
-def q3_score_averages(spark: SparkSession, d: str) -> DataFrame:
+def score_averages(spark: SparkSession, d: str) -> DataFrame:
     return analytics.score_averages(_applicants(spark, d))
 
 
-def q4_gpa_american(spark: SparkSession, d: str) -> DataFrame:
+def gpa_american(spark: SparkSession, d: str) -> DataFrame:
     return analytics.gpa_american(_applicants(spark, d))
 
 
-def q5_pct_accepted(spark: SparkSession, d: str) -> DataFrame:
+def pct_accepted(spark: SparkSession, d: str) -> DataFrame:
     return analytics.pct_accepted(_applicants(spark, d))
 
 
-def q6_gpa_accepted(spark: SparkSession, d: str) -> DataFrame:
+def gpa_accepted(spark: SparkSession, d: str) -> DataFrame:
     return analytics.gpa_accepted(_applicants(spark, d))
 
 
-def q7_school_program_count(spark: SparkSession, d: str) -> DataFrame:
+def school_program_count(spark: SparkSession, d: str) -> DataFrame:
     return analytics.school_program_count(_applicants(spark, d))
 
 
-def q8_cohort_count_raw(spark: SparkSession, d: str) -> DataFrame:
+def cohort_count_raw(spark: SparkSession, d: str) -> DataFrame:
     return analytics.cohort_count_raw(_applicants(spark, d))
 
 
-def q9_cohort_count_standardized(spark: SparkSession, d: str) -> DataFrame:
+def cohort_count_standardized(spark: SparkSession, d: str) -> DataFrame:
     return analytics.cohort_count_standardized(_applicants(spark, d))
 
 
-def q10_top_programs(spark: SparkSession, d: str) -> DataFrame:
+def top_programs(spark: SparkSession, d: str) -> DataFrame:
     return analytics.top_programs(_applicants(spark, d))
 
 
-def q11_gpa_by_status(spark: SparkSession, d: str) -> DataFrame:
+def gpa_by_status(spark: SparkSession, d: str) -> DataFrame:
     return analytics.gpa_by_status(_applicants(spark, d))
 
 
