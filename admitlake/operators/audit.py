@@ -12,6 +12,10 @@ from admitlake.functions.robots import RobotsCache
 from admitlake.functions.urls import url_host, url_scheme
 from admitlake.session import ship_package
 
+# Rules tables up to this many bytes of host and robots text are broadcast;
+# a row carries a whole robots file, so the bound is on bytes, not rows.
+BROADCAST_RULE_BYTES = 64 << 20
+
 AUDIT_SCHEMA = (
     "page_id long, agent string, url string, host string, valid boolean, "
     "robots_txt string, allowed boolean, crawl_delay double"
@@ -36,7 +40,7 @@ def _verdicts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*",),
-               broadcast_hosts: int = 1_000_000) -> DataFrame:
+               broadcast_bytes: int = BROADCAST_RULE_BYTES, broadcast_hosts: int = 1_000_000) -> DataFrame:
     """One row per page and agent: whether the url is valid (scheme and
     host), whether the host's robots rules allow it for the agent (NULL for
     invalid urls; a host without rules allows all), the agent's crawl delay,
@@ -45,8 +49,11 @@ def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*
     The rules table holds one row per host; joining it carries each host's
     text to its urls, so Python never needs the pages grouped by host (a host
     holding most pages would otherwise become one task).  The per-host flag is
-    an aggregate, combined map-side, joined back on (host, agent).  Both
-    small sides are broadcast after their row counts are checked.
+    an aggregate, combined map-side, joined back on (host, agent).  The rules
+    are broadcast when their text size is within ``broadcast_bytes``, the
+    per-host flags when their row count is within ``broadcast_hosts`` per
+    agent; larger sides are joined by a shuffle, where adaptive execution
+    splits the partition of a host holding most pages.
     """
     ship_package(pages.sparkSession)
     url = F.col("url")
@@ -57,8 +64,11 @@ def audit_urls(pages: DataFrame, crawl_rules: DataFrame, agents: list[str] = ("*
         ((scheme != "") & (host != "")).alias("valid"),
     )
     rules = crawl_rules.select(F.lower(F.col("host")).alias("host"), "robots_txt")
-    if rules.count() <= broadcast_hosts:
-        # One row per host, counted: broadcast, so the pages of a host holding
+    rule_bytes = rules.agg(
+        F.sum(F.coalesce(F.octet_length("host"), F.lit(0)) + F.coalesce(F.octet_length("robots_txt"), F.lit(0)))
+    ).first()[0] or 0
+    if rule_bytes <= broadcast_bytes:
+        # One row per host, measured: broadcast, so the pages of a host holding
         # most urls are never gathered into one task by a shuffle on host.
         rules = F.broadcast(rules)
     # The agent list is a parameter of a few names: each url row fans out to it.

@@ -77,6 +77,10 @@ def test_audit_urls(spark):
          ("b.example", "<html>Not Found</html>")], "host string, robots_txt string")
     got = {(r.page_id, r.agent): (r.valid, r.allowed, r.crawl_delay, r.host_all_allowed)
            for r in audit.audit_urls(pages, rules, ["*", "BadBot"]).collect()}
+    shuffled = {(r.page_id, r.agent): (r.valid, r.allowed, r.crawl_delay, r.host_all_allowed)
+                for r in audit.audit_urls(pages, rules, ["*", "BadBot"], broadcast_bytes=0,
+                                          broadcast_hosts=0).collect()}
+    assert shuffled == got and len(got) == 8
     assert got[(1, "*")] == (True, True, 2.0, False)
     assert got[(2, "*")] == (True, False, 2.0, False)
     assert got[(1, "BadBot")] == (True, False, None, False)
