@@ -96,3 +96,8 @@ def clean_text(c: Column) -> Column:
     decoded = F.when(needs_python, _decode_markup_udf(F.when(needs_python, c))).otherwise(c)
     collapsed = collapse_ws(decoded)
     return F.nullif(collapsed, F.lit(""))
+
+
+# The white space of ``WS`` in DuckDB regular-expression syntax, for SQL that
+# states the same rules in tests.
+SQL_WHITE_SPACE = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"

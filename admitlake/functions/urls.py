@@ -32,3 +32,7 @@ def url_path_and_query(url: Column) -> Column:
     """Path plus query of a url (``/survey/?page=2``); ``/`` when the path is empty."""
     rest = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^#]*)", 1)
     return F.when(rest == "", F.lit("/")).when(rest.startswith("?"), F.concat(F.lit("/"), rest)).otherwise(rest)
+
+
+# ``result_id_from_url`` as a DuckDB SQL expression over a ``url`` column.
+RESULT_ID_SQL = "TRY_CAST(nullif(regexp_extract(url, '([0-9]+)[^0-9]*$', 1), '') AS BIGINT)"

@@ -280,3 +280,108 @@ def summary_metrics(applicants: DataFrame, approximate: bool = False, rsd: float
         round_half_up_mean(F.when(_in_range("gpa"), F.col("gpa")), 3).alias("avg_gpa"),
         pct_half_up(_count_if(F.col("status") == "Accepted"), F.count(F.lit(1)), 2).alias("pct_accepted"),
     )
+
+
+# DuckDB SQL over the stored tables (registered as views under their names)
+# stating what the questions above return; tests compare each job with it.
+# Means and percentages are exact integer arithmetic rounded half up.
+
+def _sql_mean(expr: str, cond: str, places: int) -> str:
+    scaled = f"CAST(round(({expr}) * 1e12) AS HUGEINT)"
+    s = f"sum(CASE WHEN {cond} THEN {scaled} END)"
+    n = f"count(CASE WHEN {cond} THEN {expr} END)"
+    return (f"(CASE WHEN {n} = 0 THEN NULL ELSE CAST((2 * {s} * {10 ** places} + {n} * 1000000000000) "
+            f"// (2 * {n} * 1000000000000) AS DOUBLE) / {10 ** places} END)")
+
+
+def _sql_pct(num: str, den: str, places: int) -> str:
+    return (f"(CASE WHEN {den} = 0 THEN NULL ELSE CAST((CAST({num} AS HUGEINT) * {200 * 10 ** places} + {den}) "
+            f"// (2 * CAST({den} AS HUGEINT)) AS DOUBLE) / {10 ** places} END)")
+
+
+def _sql_has(col: str, text: str) -> str:
+    return f"coalesce(contains(lower({col}), '{text}'), false)"
+
+
+_SQL_COHORT = "status = 'Accepted' AND " + _sql_has("term", "2026") + " AND coalesce(lower(degree) = 'phd', false)"
+
+TOTAL_ENTRIES_SQL = "SELECT count(*) AS total_entries FROM applicants"
+
+TERM_COUNT_SQL = "SELECT count(*) FILTER (WHERE term = 'Fall 2026') AS q1_fall_2026_count FROM applicants"
+
+PCT_INTERNATIONAL_SQL = (
+    "SELECT coalesce(" + _sql_pct("count(*) FILTER (WHERE us_or_international = 'International')", "count(*)", 2)
+    + ", 0.0) AS q2_pct_international FROM applicants"
+)
+
+SCORE_AVERAGES_SQL = (
+    "SELECT "
+    + _sql_mean("gpa", "gpa BETWEEN 0 AND 4", 2) + " AS q3_avg_gpa, "
+    + _sql_mean("gre", "gre BETWEEN 130 AND 340", 2) + " AS q3_avg_gre, "
+    + _sql_mean("gre_v", "gre_v BETWEEN 130 AND 170", 2) + " AS q3_avg_gre_v, "
+    + _sql_mean("gre_aw", "gre_aw BETWEEN 0 AND 6", 2) + " AS q3_avg_gre_aw FROM applicants"
+)
+
+GPA_AMERICAN_SQL = (
+    "SELECT " + _sql_mean("gpa", "us_or_international = 'American' AND term = 'Fall 2026' AND gpa BETWEEN 0 AND 4", 2)
+    + " AS q4_avg_gpa_american_fall2026 FROM applicants"
+)
+
+PCT_ACCEPTED_SQL = (
+    "SELECT coalesce(" + _sql_pct("count(*) FILTER (WHERE term = 'Fall 2026' AND status = 'Accepted')",
+                              "count(*) FILTER (WHERE term = 'Fall 2026')", 2)
+    + ", 0.0) AS q5_pct_accepted_fall2026 FROM applicants"
+)
+
+GPA_ACCEPTED_SQL = (
+    "SELECT " + _sql_mean("gpa", "status = 'Accepted' AND term = 'Fall 2026' AND gpa BETWEEN 0 AND 4", 2)
+    + " AS q6_avg_gpa_accepted_fall2026 FROM applicants"
+)
+
+SCHOOL_PROGRAM_COUNT_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _sql_has("llm_generated_university", "johns hopkins") + " AND "
+    + _sql_has("llm_generated_program", "computer science")
+    + " AND coalesce(lower(degree) = 'masters', false)) AS q7_school_masters_cs FROM applicants"
+)
+
+COHORT_COUNT_RAW_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _SQL_COHORT + " AND " + _sql_has("program", "computer science") + " AND ("
+    + " OR ".join(_sql_has("program", s) for s in ["georgetown", "mit", "stanford", "carnegie mellon"])
+    + ")) AS q8_raw_top4_phd_cs_2026 FROM applicants"
+)
+
+COHORT_COUNT_STANDARDIZED_SQL = (
+    "SELECT count(*) FILTER (WHERE " + _SQL_COHORT + " AND " + _sql_has("llm_generated_program", "computer science")
+    + " AND (" + " OR ".join(_sql_has("llm_generated_university", s) for s in
+                             ["georgetown", "massachusetts institute", " mit", "stanford", "carnegie mellon"])
+    + ")) AS q9_llm_top4_phd_cs_2026 FROM applicants"
+)
+
+TOP_PROGRAMS_SQL = (
+    "SELECT llm_generated_program AS program, count(*) AS total, "
+    "count(*) FILTER (WHERE status = 'Accepted') AS accepted, "
+    + _sql_pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 1) + " AS rate_pct "
+    "FROM applicants WHERE llm_generated_program IS NOT NULL GROUP BY llm_generated_program "
+    "HAVING count(*) >= 10 ORDER BY rate_pct DESC, program ASC LIMIT 5"
+)
+
+GPA_BY_STATUS_SQL = (
+    "SELECT status, count(*) AS n, " + _sql_mean("gpa", "true", 3) + " AS avg_gpa FROM applicants "
+    "WHERE status IN ('Accepted', 'Rejected', 'Waitlisted') AND gpa IS NOT NULL "
+    "GROUP BY status ORDER BY avg_gpa DESC, status ASC LIMIT 5"
+)
+
+ACCEPTANCE_BY_TERM_SQL = (
+    "SELECT term, count(*) AS total, count(*) FILTER (WHERE status = 'Accepted') AS accepted, "
+    + _sql_pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 2) + " AS pct_accepted, "
+    + _sql_mean("gpa", "gpa BETWEEN 0 AND 4", 2) + " AS avg_gpa "
+    "FROM applicants WHERE term IS NOT NULL GROUP BY term"
+)
+
+SUMMARY_METRICS_SQL = (
+    "SELECT CAST(count(*) AS DOUBLE) AS total_applicants, "
+    "CAST(count(DISTINCT llm_generated_university) AS DOUBLE) AS distinct_universities, "
+    "CAST(count(DISTINCT llm_generated_program) AS DOUBLE) AS distinct_programs, "
+    + _sql_mean("gpa", "gpa BETWEEN 0 AND 4", 3) + " AS avg_gpa, "
+    + _sql_pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 2) + " AS pct_accepted FROM applicants"
+)

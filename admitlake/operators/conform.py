@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.dates import parse_listing_date
 from admitlake.functions.numbers import parse_score
-from admitlake.functions.text import empty_to_null, strip_ws
-from admitlake.functions.urls import result_id_from_url
+from admitlake.functions.text import SQL_WHITE_SPACE, empty_to_null, strip_ws
+from admitlake.functions.urls import RESULT_ID_SQL, result_id_from_url
 from admitlake.schemas import SCORE_FIELDS
 
 
@@ -99,3 +99,21 @@ def validate_records(records: DataFrame, key: str = "landing_id") -> DataFrame:
     return records.select(key, F.array_sort(flags).alias("problems")).select(
         key, (F.size("problems") == 0).alias("ok"), "problems"
     )
+
+
+# DuckDB SQL over ``result_records`` stating what ``derive_result_ids`` and
+# ``coerce_scores`` return; tests compare the jobs with it.
+
+RESULT_IDS_SQL = f"SELECT landing_id, url, {RESULT_ID_SQL} AS result_id FROM result_records"
+
+
+def _score_sql(col: str) -> str:
+    s = f"regexp_replace({col}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+SCORES_SQL = (
+    "SELECT landing_id, " + ", ".join(f"{_score_sql(c)} AS {c}" for c in ["gpa", "gre", "gre_v", "gre_aw"])
+    + " FROM result_records"
+)

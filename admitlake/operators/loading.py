@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlake.functions.urls import RESULT_ID_SQL
 from admitlake.operators.analytics import SUMMARY_METRICS, summary_metrics
 from admitlake.operators.ordering import first_n
 from admitlake.schemas import APPLICANT_COLUMNS, INGEST_MARKS
@@ -142,3 +143,20 @@ def summary_map(summary: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"),
         F.max("updated_at").alias("updated_at"),
     )
+
+
+# DuckDB SQL stating what reading the marks of the default sources and
+# picking the next batch above mark 0 return; tests compare the jobs with it.
+
+MARKS_OF_SOURCES_SQL = (
+    "SELECT w.source, coalesce(m.last_seen, 0) AS last_seen, m.updated_at FROM "
+    "(VALUES ('results_feed'), ('backfill_feed'), ('manual_upload'), ('unseen_feed')) w(source) "
+    "LEFT JOIN ingest_marks m ON m.source = w.source"
+)
+
+NEXT_BATCH_SQL = (
+    f"WITH c AS (SELECT landing_id, {RESULT_ID_SQL} AS result_id "
+    "FROM result_records) "
+    "SELECT row_number() OVER (ORDER BY coalesce(result_id, 0), landing_id) AS seq, landing_id, result_id "
+    "FROM c WHERE coalesce(result_id, 0) > 0 ORDER BY seq LIMIT 500"
+)
