@@ -17,6 +17,8 @@ DEFAULT_SOURCE = "results_feed"
 # Batches with at most this many distinct urls are broadcast to the stored
 # table's scan instead of shuffling the stored url column.
 BROADCAST_BATCH_URLS = 2_000_000
+# Relative standard error of the distinct-url estimate behind that choice.
+URL_COUNT_RSD = 0.02
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
@@ -29,10 +31,13 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
 
     The first row per url is picked by an aggregate (``min_by``), which
     combines map-side, so a url repeated many times never lands in one task
-    as a group.  A batch of at most ``broadcast_rows`` distinct urls (counted
-    first) is checked against the stored table by a broadcast probe; larger
-    batches use a shuffled anti join.  Output: the applicant columns without
-    ``p_id``, plus ``order``.
+    as a group.  A batch of at most ``broadcast_rows`` distinct urls is
+    checked against the stored table by a broadcast probe; larger batches use
+    a shuffled anti join.  The distinct urls are estimated first by
+    HyperLogLog over the url column alone (one pass, no shuffle of urls), and
+    the estimate must fit with a margin of five standard errors, so the wide
+    per-url aggregate runs only once, in the insert itself.  Output: the
+    applicant columns without ``p_id``, plus ``order``.
     """
     cols = [c for c in APPLICANT_COLUMNS if c != "p_id"]
     keep = [c for c in cols + order if c != "url"]
@@ -45,7 +50,8 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
         .select("url", "r.*")
     )
     stored_urls = stored.select("url").where(F.col("url").isNotNull())
-    if firsts.count() <= broadcast_rows:
+    estimate = batch.agg(F.approx_count_distinct("url", URL_COUNT_RSD)).first()[0] or 0
+    if estimate * (1 + 5 * URL_COUNT_RSD) <= broadcast_rows:
         # A batch of checked size: its urls are broadcast and the stored url
         # column is only scanned and probed, never shuffled.
         hits = stored_urls.join(F.broadcast(firsts.select("url")), "url", "left_semi").distinct()
