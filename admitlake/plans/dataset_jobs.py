@@ -175,6 +175,10 @@ def name_match_report(spark: SparkSession, d: str) -> DataFrame:
     return names.name_match_report(_records(spark, d), _vocab(spark, d, "university_names"))
 
 
+def program_match_report(spark: SparkSession, d: str) -> DataFrame:
+    return names.program_match_report(_records(spark, d), _vocab(spark, d, "program_names"))
+
+
 def infer_distinct(spark: SparkSession, d: str) -> DataFrame:
     return inference.infer_distinct(_records(spark, d), replies=read_table(spark, d, "model_replies"))
 
