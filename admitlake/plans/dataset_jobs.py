@@ -159,7 +159,7 @@ def split_program_text(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fuzzy_match_join(spark: SparkSession, d: str) -> DataFrame:
-    raw = _records(spark, d).select(strip_ws(F.col("university")).alias("name"))
+    raw = _records(spark, d).select(strip_ws(F.col("university")).alias("name")).where(F.col("name") != "")
     return names.fuzzy_match(raw, _vocab(spark, d, "university_names"), names.UNIVERSITY_CUTOFF)
 
 
