@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from admitlake.operators import cleaning, conform, extraction, inference, loading, names, quality
 from admitlake.operators.loading import DEFAULT_SOURCE
+from admitlake.operators.ordering import with_sequence
 from admitlake.plans import load_jobs
 from admitlake.plans.store import ApplicantsTable, VersionedTable
 from admitlake.schemas import ANALYSIS_SUMMARY, INGEST_MARKS, RECORD_FIELDS
@@ -45,8 +46,10 @@ def clean_records(spark: SparkSession, d: str) -> DataFrame:
     """Cleans every landed record and writes the clean records as JSON Lines
     in landing order; returns the clean rows."""
     root = new_job_dir(spark, "clean_records")
-    cleaned = cleaning.clean_records(_records(spark, d))
-    written = json_records.write_json_records(cleaned, f"{root}/clean", ["landing_id"])
+    # Numbered on the raw rows, then cleaned: the cleaning runs once per record.
+    numbered = with_sequence(read_table(spark, d, "result_records"), ["landing_id"])
+    cleaned = cleaning.clean_records(numbered, keep=("seq",))
+    written = json_records.write_json_records(cleaned, f"{root}/clean", None)
     return written.drop("seq")
 
 
