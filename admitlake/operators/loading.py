@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.functions.urls import RESULT_ID_SQL
@@ -21,8 +21,14 @@ BROADCAST_BATCH_URLS = 2_000_000
 URL_COUNT_RSD = 0.02
 
 
+def url_estimate() -> Column:
+    """Aggregate estimating a batch's distinct urls, for ``new_rows``; it can
+    share a pass with other batch figures."""
+    return F.approx_count_distinct("url", URL_COUNT_RSD)
+
+
 def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
-             broadcast_rows: int = BROADCAST_BATCH_URLS) -> DataFrame:
+             broadcast_rows: int = BROADCAST_BATCH_URLS, distinct_urls: int | None = None) -> DataFrame:
     """Batch rows an insert-if-absent on ``url`` adds to ``stored``.
 
     A row with a NULL url never conflicts and is always added.  Of the rows
@@ -36,8 +42,10 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
     a shuffled anti join.  The distinct urls are estimated first by
     HyperLogLog over the url column alone (one pass, no shuffle of urls), and
     the estimate must fit with a margin of five standard errors, so the wide
-    per-url aggregate runs only once, in the insert itself.  Output: the
-    applicant columns without ``p_id``, plus ``order``.
+    per-url aggregate runs only once, in the insert itself.  A caller that
+    has the estimate already (``url_estimate`` in its own pass) passes it as
+    ``distinct_urls``.  Output: the applicant columns without ``p_id``, plus
+    ``order``.
     """
     cols = [c for c in APPLICANT_COLUMNS if c != "p_id"]
     keep = [c for c in cols + order if c != "url"]
@@ -50,7 +58,9 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
         .select("url", "r.*")
     )
     stored_urls = stored.select("url").where(F.col("url").isNotNull())
-    estimate = batch.agg(F.approx_count_distinct("url", URL_COUNT_RSD)).first()[0] or 0
+    estimate = distinct_urls
+    if estimate is None:
+        estimate = batch.agg(url_estimate()).first()[0] or 0
     if estimate * (1 + 5 * URL_COUNT_RSD) <= broadcast_rows:
         # A batch of checked size: its urls are broadcast and the stored url
         # column is only scanned and probed, never shuffled.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from admitlake.operators.conform import to_applicants
 from admitlake.operators.loading import (
     DEFAULT_SOURCE, advance_marks, max_p_id, new_rows, order_by_result_id, read_marks,
-    select_next_batch, summary_rows, upsert_summary, with_p_ids,
+    select_next_batch, summary_rows, upsert_summary, url_estimate, with_p_ids,
 )
 from admitlake.operators.ordering import first_n
 from admitlake.plans.store import ApplicantsTable, VersionedTable
@@ -28,14 +28,14 @@ def new_batch_id() -> str:
 
 
 def insert_batch(table: ApplicantsTable, conformed: DataFrame, batch_id: str,
-                 order: list[str]) -> int:
+                 order: list[str], distinct_urls: int | None = None) -> int:
     """Insert-if-absent of ``conformed`` rows as batch ``batch_id``; returns
     the number of rows added.  A batch that already committed (a replay after
     a stop before its mark) is not written again."""
     done = table.batches().get(batch_id)
     if done is None:
         stored = table.read(exclude_batch=batch_id)
-        fresh = with_p_ids(new_rows(stored, conformed, order), max_p_id(stored))
+        fresh = with_p_ids(new_rows(stored, conformed, order, distinct_urls=distinct_urls), max_p_id(stored))
         done = table.append(fresh, batch_id)
     return table.spark.read.parquet(done).count()
 
@@ -52,9 +52,11 @@ def bulk_load(spark: SparkSession, records: DataFrame, table: ApplicantsTable,
     if limit is not None:
         conformed = first_n(conformed, order_by_result_id(conformed), limit).drop("seq")
     kept = conformed
-    stats = kept.agg(F.count(F.lit(1)).alias("n"), F.max("result_id").alias("top")).first()
+    # One pass for the row count, the highest id and the url estimate.
+    stats = kept.agg(F.count(F.lit(1)).alias("n"), F.max("result_id").alias("top"),
+                     url_estimate().alias("urls")).first()
     if stats["n"] > 0:
-        insert_batch(table, kept, new_batch_id(), ["landing_id"])
+        insert_batch(table, kept, new_batch_id(), ["landing_id"], distinct_urls=stats["urls"])
     stored_marks = marks.read()
     proposal = spark.createDataFrame([(source, int(stats["top"] or 0))], "source string, last_seen long")
     marks.write(advance_marks(stored_marks, proposal, now or job_clock()))
@@ -75,11 +77,12 @@ def ingest_increment(spark: SparkSession, records: DataFrame, table: ApplicantsT
         since = read_marks(spark, stored_marks, [source]).first()["last_seen"]
     conformed = to_applicants(records)
     picked = select_next_batch(conformed, since, batch).checkpoint()
-    stats = picked.agg(F.count(F.lit(1)).alias("n"), F.max("result_id").alias("top")).first()
+    stats = picked.agg(F.count(F.lit(1)).alias("n"), F.max("result_id").alias("top"),
+                       url_estimate().alias("urls")).first()
     if stats["n"] == 0:
         return spark.createDataFrame([(0, 0, since, since)],
                                      "inserted long, new_rows long, since long, watermark long")
-    added = insert_batch(table, picked.drop("seq"), new_batch_id(), ["landing_id"])
+    added = insert_batch(table, picked.drop("seq"), new_batch_id(), ["landing_id"], distinct_urls=stats["urls"])
     top = int(stats["top"])
     proposal = spark.createDataFrame([(source, top)], "source string, last_seen long")
     marks.write(advance_marks(stored_marks, proposal, now or job_clock()))
