@@ -4,6 +4,7 @@ import datetime as dt
 
 from admitlake.operators import audit, extraction
 
+# One listing entry made up for the test: marker row, badge row and comment row.
 ENTRY = (
     '<tr><td><div class="tw-font-medium tw-text-gray-900 tw-text-sm">Example &amp; University</div></td>'
     '<td><div><span>Physics</span><span>PhD</span></div></td><td>Jun 02, 2026</td>'
