@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitlake.functions.dates import parse_listing_date
+from admitlake.functions.dates import listing_date_sql, parse_listing_date
 from admitlake.functions.numbers import parse_score
 from admitlake.functions.text import SQL_WHITE_SPACE, empty_to_null, strip_ws
 from admitlake.functions.urls import RESULT_ID_SQL, result_id_from_url
@@ -117,3 +117,17 @@ SCORES_SQL = (
     "SELECT landing_id, " + ", ".join(f"{_score_sql(c)} AS {c}" for c in ["gpa", "gre", "gre_v", "gre_aw"])
     + " FROM result_records"
 )
+
+PARSE_DATES_SQL = f"SELECT landing_id, {listing_date_sql('date_added')} AS date_added FROM result_records"
+
+_TERM_SQL = (f"nullif(regexp_replace(concat_ws(' ', nullif(semester, ''), nullif(year, '')), "
+             f"'^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g'), '')")
+
+APPLICANTS_SQL = (
+    f"SELECT landing_id, {RESULT_ID_SQL} AS result_id, nullif(program, '') AS program, "
+    f"nullif(comments, '') AS comments, {listing_date_sql('date_added')} AS date_added, nullif(url, '') AS url, "
+    f"nullif(status, '') AS status, {_TERM_SQL} AS term, nullif(student_type, '') AS us_or_international, "
+    + ", ".join(f"{_score_sql(c)} AS {c}" for c in ["gpa", "gre", "gre_v", "gre_aw"])
+    + ", nullif(degree, '') AS degree, CAST(NULL AS VARCHAR) AS llm_generated_program, "
+    "CAST(NULL AS VARCHAR) AS llm_generated_university FROM result_records"
+)
