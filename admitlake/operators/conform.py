@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.functions.dates import listing_date_sql, parse_listing_date
@@ -76,14 +76,11 @@ def to_applicants(records: DataFrame, keep: tuple[str, ...] = ("landing_id",)) -
     )
 
 
-def validate_records(records: DataFrame, key: str = "landing_id") -> DataFrame:
-    """Flags fields that cannot be typed for loading.
-
-    ``problems`` is the sorted list of: ``url`` when no result number can be
-    derived; ``date_added`` and each score when the text is non-empty but does
-    not parse.  Empty or NULL fields are not problems; out-of-range numbers
-    are not flagged.
-    """
+def record_problems() -> Column:
+    """Sorted names of the fields of a landed record that cannot be typed for
+    loading: ``url`` when no result number can be derived; ``date_added`` and
+    each score when the text is non-empty but does not parse.  Empty or NULL
+    fields are not problems; out-of-range numbers are not flagged."""
     def filled(c):
         return F.coalesce(strip_ws(F.col(c)) != "", F.lit(False))
 
@@ -95,12 +92,22 @@ def validate_records(records: DataFrame, key: str = "landing_id") -> DataFrame:
         ("gre_v", filled("gre_v") & _score("gre_v").isNull()),
         ("url", result_id_from_url(F.col("url")).isNull()),
     ]
-    flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return records.select(key, F.array_sort(flags).alias("problems")).select(
+    return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
+
+
+def validate_records(records: DataFrame, key: str = "landing_id") -> DataFrame:
+    """``(key, ok, problems)`` per record; ``ok`` when ``record_problems`` is empty."""
+    return records.select(key, record_problems().alias("problems")).select(
         key, (F.size("problems") == 0).alias("ok"), "problems"
     )
 
 
+def flag_records(records: DataFrame) -> DataFrame:
+    """Every record, all columns kept, with ``ok`` and ``problems`` appended,
+    so flagged records can be set apart whole."""
+    return records.withColumn("problems", record_problems()).withColumn("ok", F.size("problems") == 0)
+
+
 # DuckDB SQL over ``result_records`` stating what ``derive_result_ids`` and
 # ``coerce_scores`` return; tests compare the jobs with it.
 

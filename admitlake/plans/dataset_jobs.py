@@ -47,10 +47,6 @@ def to_applicants(spark: SparkSession, d: str) -> DataFrame:
     return conform.to_applicants(_records(spark, d))
 
 
-def validate_records(spark: SparkSession, d: str) -> DataFrame:
-    return conform.validate_records(_records(spark, d))
-
-
 # Questions.
 
 def total_entries(spark: SparkSession, d: str) -> DataFrame:

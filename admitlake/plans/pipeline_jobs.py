@@ -40,6 +40,19 @@ def _vocab(spark, d, name):
     return names.vocabulary_names(vocabulary.scan_vocabulary(read_table(spark, d, name)))
 
 
+# Validation.
+
+def validate_records(spark: SparkSession, d: str) -> DataFrame:
+    """Flags landed records whose fields cannot be typed for loading and sets
+    the flagged ones apart: they are written whole, with their problems, to a
+    quarantine folder of the run.  Returns ``(landing_id, ok, problems)`` for
+    every record."""
+    root = new_job_dir(spark, "validate_records")
+    flagged = conform.flag_records(_records(spark, d))
+    flagged.where(~F.col("ok")).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return flagged.select("landing_id", "ok", "problems")
+
+
 # Exports and staging.
 
 def clean_records(spark: SparkSession, d: str) -> DataFrame:
