@@ -1,7 +1,9 @@
 """Insert-if-absent, bulk and incremental loads, marks and the stored summary."""
 
 import datetime as dt
+import os
 
+import pytest
 
 from admitlake.operators import loading
 from admitlake.operators.conform import to_applicants
@@ -112,3 +114,23 @@ def test_summary_refresh_and_read(spark):
     assert len(rows) == 5
     after = loading.summary_map(summary.read()).first()
     assert after.metrics["total_applicants"] == 12.0 and after.updated_at == NOW
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_pages_adds_new_crawled_entries_unstandardized(spark, data_root, folder):
+    from admitlake.plans import pipeline_jobs
+
+    d = os.path.join(data_root, folder)
+    stored_rows = spark.read.parquet(os.path.join(d, "applicants.parquet")).collect()
+    stored = {r.p_id: tuple(r) for r in stored_rows}
+    after = pipeline_jobs.ingest_pages(spark, d).collect()
+    by_id = {r.p_id: r for r in after}
+    assert all(tuple(by_id[p]) == row for p, row in stored.items())
+    added = [r for r in after if r.p_id not in stored]
+    crawled = pipeline_jobs.crawl_to_records(spark, d, 1000).collect()
+    stored_urls = {r.url for r in stored_rows}
+    new_urls = {r.url for r in crawled if r.url not in (None, "") and r.url not in stored_urls}
+    assert len(crawled) <= 1000
+    assert sorted(r.url for r in added if r.url is not None) == sorted(new_urls)
+    assert sum(r.url is None for r in added) == sum(r.url in (None, "") for r in crawled)
+    assert all(r.llm_generated_program is None and r.llm_generated_university is None for r in added)
