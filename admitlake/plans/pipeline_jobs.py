@@ -175,12 +175,17 @@ def standardize_records(spark: SparkSession, d: str) -> DataFrame:
     out = inference.standardize_records(
         _records(spark, d), _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
         replies=read_table(spark, d, "model_replies"),
-    ).checkpoint()
-    (out.withColumnRenamed("llm_generated_program", "llm-generated-program")
-        .withColumnRenamed("llm_generated_university", "llm-generated-university")
-        .repartitionByRange("landing_id").sortWithinPartitions("landing_id")
-        .write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/standardized"))
-    return out.select("landing_id", "university", "program", "llm_generated_program", "llm_generated_university")
+    )
+    renamed = (out.withColumnRenamed("llm_generated_program", "llm-generated-program")
+               .withColumnRenamed("llm_generated_university", "llm-generated-university"))
+    # Written once, each file in landing order; no global sort is asked of
+    # this export, so the records are neither shuffled nor written twice.
+    path = f"{root}/standardized"
+    json_records.write_json_lines(renamed.sortWithinPartitions("landing_id"), path)
+    back = json_records.read_json_lines(spark, path, renamed.schema)
+    return back.select("landing_id", "university", "program",
+                       F.col("`llm-generated-program`").alias("llm_generated_program"),
+                       F.col("`llm-generated-university`").alias("llm_generated_university"))
 
 
 def refresh_applicants_from_records(spark: SparkSession, d: str) -> DataFrame:
