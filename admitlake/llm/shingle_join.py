@@ -12,8 +12,9 @@ threshold of 0.8 misses all 24 keys once in thirty million; more alike pairs
 even less often.
 
 Groups of copies never become pairs.  Equal sets count as one, every set is
-first tried against one other set of its blocks, and only sets which that
-leaves unconnected are searched for in the trees.
+first tried against one other set of its blocks and then against the nearest
+one in their trees, and only sets which that leaves unconnected are compared
+with all that the trees let pass.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from admitlake.llm.tables import Batches, keep_columns, materialize, texts_of
 from admitlake.session import ship_package, spread_rows
 
 WORDS = 5
-GROUPS = 64
+GROUPS = 256
 BANDS, BAND_ROWS = 24, 3
 # Points that one tree holds; larger blocks are split into parts that meet pairwise.
 PART_POINTS = 2000
 FANOUT = 16
+# Counts are kept in two bytes; this one stands for itself and all above.
+MANY = 65535
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, BANDS * BAND_ROWS).astype(np.uint64) | np.uint64(1)
 
@@ -78,7 +81,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 out["n"].append(len(s))
                 out["digest"].append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
                 out["bands"].append(_band_keys(s) if len(s) else None)
-                out["counts"].append(np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).astype("<u4").tobytes())
+                out["counts"].append(np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).clip(max=MANY).astype("<u2").tobytes())
                 out["members"].append(np.sort((s >> np.uint64(32)).astype("<u4")).tobytes())
             yield keep_columns(batch, ["id"], {c: pa.array(v, t) for (c, v), t in zip(
                 out.items(), [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()], strict=True)})
@@ -89,9 +92,10 @@ def measure_sets(docs: DataFrame) -> DataFrame:
 
 
 def close_points(points: np.ndarray, sizes: np.ndarray, asked: np.ndarray, asked_sizes: np.ndarray, share: float
-                 ) -> tuple[np.ndarray, np.ndarray]:
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (number of an asked point, number of a point) whose sets may
-    overlap by ``share``, found in an R-tree over ``points``.
+    overlap by ``share``, found in an R-tree over ``points``, and for each the
+    most that they may have in common by the sum of their sizes.
 
     Points are packed by size and then by their largest coordinate; a box is
     known by its upper corner and its least size.
@@ -102,26 +106,27 @@ def close_points(points: np.ndarray, sizes: np.ndarray, asked: np.ndarray, asked
         corner, least = levels[-1]
         cuts = np.arange(0, len(least), FANOUT)
         levels.append((np.maximum.reduceat(corner, cuts), np.minimum.reduceat(least, cuts)))
-    found = [np.zeros((2, 0), int)]
+    found, near = [np.zeros((2, 0), int)], [np.zeros(0)]
     for start in range(0, len(asked), 256):
         top = len(levels[-1][0])
         q = np.repeat(np.arange(start, min(start + 256, len(asked))), top)
         node = np.tile(np.arange(top), len(q) // top)
         for depth in range(len(levels) - 1, -1, -1):
             corner, least = levels[depth]
-            fits = np.zeros(len(q), bool)
+            most = np.zeros(len(q))
             for i in range(0, len(q), 20_000):
                 of, at = q[i:i + 20_000], node[i:i + 20_000]
-                common = np.minimum(asked[of], corner[at]).sum(1)
-                fits[i:i + 20_000] = common * (1 + share) + 1e-6 >= share * (asked_sizes[of] + least[at])
-            q, node = q[fits], node[fits]
+                most[i:i + 20_000] = np.minimum(asked[of], corner[at]).sum(1) / (asked_sizes[of] + least[at])
+            fits = most * (1 + share) + 1e-9 >= share
+            q, node, most = q[fits], node[fits], most[fits]
             if depth:
                 q, node = np.repeat(q, FANOUT), (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 real = node < len(levels[depth - 1][0])
                 q, node = q[real], node[real]
         found.append(np.stack([q, order[node]]))
+        near.append(most)
     pairs = np.concatenate(found, 1)
-    return pairs[0], pairs[1]
+    return pairs[0], pairs[1], np.concatenate(near)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -164,9 +169,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
-def _tree_pairs(posted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _tree_pairs(posted: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Distinct pairs (a, b) of different labels from (key, row, label) that
-    the trees of the blocks let pass.
+    the trees of the blocks let pass; of each point only the ``nearest`` one
+    if wanted.
 
     In each block the points outside its largest label are looked up among
     all of its points.  Both sides are cut into parts of bounded size and
@@ -192,17 +198,21 @@ def _tree_pairs(posted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "i", "q", "asks"])
-        vectors = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(len(rows), -1).astype(np.int32)
+        vectors = np.frombuffer(b"".join(rows["counts"]), "<u2").reshape(len(rows), -1).astype(np.int32)
+        vectors[vectors == MANY] = 1 << 20
         row, label, n = (rows[c].to_numpy() for c in ("row", "label", "n"))
         starts = np.flatnonzero(np.append(True, (np.diff(rows[["key", "i", "q"]].to_numpy(), axis=0) != 0).any(1)))
         asks, found = rows["asks"].to_numpy(), [np.zeros((2, 0), np.int64)]
         for low, high in zip(starts, np.append(starts[1:], len(rows)), strict=True):
             middle = low + int((~asks[low:high]).sum())
             if low < middle < high:
-                q, p = close_points(vectors[low:middle], n[low:middle], vectors[middle:high], n[middle:high], percent / 100)
+                q, p, most = close_points(vectors[low:middle], n[low:middle], vectors[middle:high], n[middle:high], percent / 100)
                 q, p = q + middle, p + low
-                apart = label[q] != label[p]
-                found.append(np.stack([row[q[apart]], row[p[apart]]]))
+                kept = np.flatnonzero(label[q] != label[p])
+                if nearest:
+                    kept = kept[np.lexsort((row[p[kept]], -most[kept], q[kept]))]
+                    kept = kept[np.append(True, np.diff(q[kept]) != 0)[:len(kept)]]
+                found.append(np.stack([row[q[kept]], row[p[kept]]]))
         pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
         return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
@@ -234,11 +244,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first_tries = posted.where("row != hub").groupBy(F.col("row").alias("b")).agg(F.min("hub").alias("a"))
     links = materialize(_verified(first_tries.select("a", "b"), rivals, percent), "set_links")
     labels = connected(links)
-    labelled = posted.join(labels.withColumnRenamed("node", "row"), "row", "left").select(
-        "key", "row", F.coalesce("label", "row").alias("label"))
-    more = materialize(_verified(_tree_pairs(labelled, rivals, percent), rivals, percent), "set_links")
-    if not more.isEmpty():
-        labels = connected(links.union(more))
+    for nearest in (True, False):
+        labelled = posted.join(labels.withColumnRenamed("node", "row"), "row", "left").select(
+            "key", "row", F.coalesce("label", "row").alias("label"))
+        more = materialize(_verified(_tree_pairs(labelled, rivals, percent, nearest), rivals, percent), "set_links")
+        links = links.union(more)
+        labels = connected(links)
 
     of_class = classes.join(labels.withColumnRenamed("node", "row"), "row", "left").select(
         "digest", "least_id", F.coalesce("label", "row").alias("label"))
