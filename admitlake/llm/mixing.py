@@ -117,7 +117,7 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     """Per document: id, size, source_size, target and the words the mix takes."""
     sized, pieces = mix(docs, id_col, **options)
     taken = pieces.groupBy(F.col("id").alias("of"), F.col("source").alias("from")).agg(F.sum("length").alias("taken"))
-    same = (F.col("id") == F.col("of")) & F.col("source").eqNullSafe(F.col("from"))
+    same = F.col("id").eqNullSafe(F.col("of")) & F.col("source").eqNullSafe(F.col("from"))
     return sized.join(taken, same, "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
@@ -129,5 +129,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     _, pieces = mix(docs, id_col, source_col=source_col, **options)
     sized = pieces.groupBy("id", "source", "copy").agg(F.sum("length").alias("length"))
     words = F.regexp_count(docs[options.get("text_col", "text")], F.lit(WORD))
-    joined = docs.join(sized, (docs[id_col] == sized["id"]) & docs[source_col].eqNullSafe(sized["source"]))
+    joined = docs.join(sized, docs[id_col].eqNullSafe(sized["id"]) & docs[source_col].eqNullSafe(sized["source"]))
     return joined.where(2 * sized["length"] >= words).select(*(docs[c] for c in docs.columns))
