@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from admitlake.llm.tables import Batches, materialize
 from admitlake.session import ship_package
 
-SHARD_BYTES = 16 << 20
+# A shard is a two-hundredth of all payloads, but within these bounds.
+SHARDS, LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 200, 1 << 18, 1 << 30
 FILE_BYTES = 1 << 30
 # Bars of the histogram that shards are cut from.
 BARS = 20_000
@@ -82,7 +83,7 @@ def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, target: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, least_revisit: int = 0,
+                  shard_bytes: int | None = None, file_bytes: int = FILE_BYTES, least_revisit: int = 0,
                   date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Writes one record per row into the new folder ``target`` and returns
     the manifest (file, records, bytes), also kept in ``target/manifest``.
@@ -100,6 +101,9 @@ def write_archive(pages: DataFrame, target: str, id_col: str = "page_id", url_co
         F.floor((F.col("id") - low) / ((high - low) // BARS + 1)) + 1, F.lit(0))
     named = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].alias("url"), html.alias("html")).withColumn("bar", bar.cast("long"))
     measured = materialize(named.select("id", "bar", F.length("html").cast("long").alias("bytes"), F.sha1("html").alias("sha")), "page_digests")
+    if shard_bytes is None:
+        total = measured.agg(F.sum("bytes")).first()[0] or 0
+        shard_bytes = min(max(total // SHARDS, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
     shards = _shards(measured, shard_bytes)
 
     repeated = measured.where(F.col("bytes") >= least_revisit).groupBy("sha").agg(
