@@ -1,52 +1,85 @@
 """Global order positions without funnelling rows through one task.
 
 ``with_sequence`` numbers rows 1..n in a total order as a distributed prefix
-sum: rows are range-partitioned on the order keys, each partition is counted
-(one small row per partition), the counts' running totals become per-partition
-offsets, and each row takes its offset plus its rank inside its partition.
-No window ever spans more than one range partition.
+sum.  The rows are range-partitioned and sorted once and written to the
+shared work folder with their partition number and place in the partition;
+partition sizes and positions are then both read from that one copy, so they
+cannot disagree, whatever boundaries the range partitioner sampled.  No row
+is shuffled a second time and no window spans more than one range partition.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admitlake.session import new_job_dir
+
 # Up to this many rows a top-k (``orderBy().limit()``) is cheaper: each task
 # keeps at most k rows and one task merges them.  Beyond it the cut is done by
-# a distributed sequence instead.
+# a distributed sequence.  Both give the same rows.
 TOP_K_ROWS = 200_000
 
+# Estimated bytes of plan output that one range partition should hold.
+PARTITION_BYTES = 256 << 20
+
+# monotonically_increasing_id() holds the partition above this many bits and
+# the row's place in it below.
+_ROW_BITS = 33
+
 
 def _order_cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def range_partitions(df: DataFrame) -> int:
+    """How many range partitions suit the data: the session's shuffle
+    partitions at least, more where the estimated size asks for them."""
+    spark = df.sparkSession
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    by_size = math.ceil(min(estimate, 1 << 50) / PARTITION_BYTES)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(by_size, 100_000))
+
+
+def _ranged_copy(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted, written once and read back with
+    ``_part`` and ``_row`` (0-based place in the partition)."""
+    spark = df.sparkSession
+    target = new_job_dir(spark, "ordered")
+    (
+        df.repartitionByRange(partitions or range_partitions(df), *cols).sortWithinPartitions(*cols)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .write.parquet(target)
+    )
+    return (
+        spark.read.parquet(target)
+        .withColumn("_part", F.shiftright("_at", _ROW_BITS).cast("int"))
+        .withColumn("_row", F.col("_at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .drop("_at")
+    )
+
+
+def _before(value: Column) -> Column:
+    return value.over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+
+
 def with_sequence(df: DataFrame, order: list, seq_col: str = "seq",
                   partitions: int | None = None) -> DataFrame:
     """Adds ``seq_col``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (ties broken by a unique column) for the
-    numbering to be deterministic.
+    numbering to be deterministic; it is a gapless 1..n in any case.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_cols(order)
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per range partition: bounded by ``n`` and safe to broadcast.
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    in_part = Window.partitionBy("_part").orderBy(*cols)
+    copy = _ranged_copy(df, _order_cols(order), partitions)
+    counts = copy.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per range partition: at most 100,000 rows, safe to broadcast.
+    offsets = counts.select("_part", F.coalesce(_before(F.sum("_rows")), F.lit(0)).alias("_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(seq_col, (F.row_number().over(in_part) + F.col("_offset")).cast("long"))
-        .drop("_part", "_offset")
+        copy.join(F.broadcast(offsets), "_part")
+        .withColumn(seq_col, (F.col("_row") + F.col("_offset") + 1).cast("long"))
+        .drop("_part", "_row", "_offset")
     )
 
 
@@ -63,22 +96,16 @@ def first_n(df: DataFrame, order: list, n: int, seq_col: str = "seq") -> DataFra
 def with_running_max(df: DataFrame, order: list, value_col: str, out_col: str,
                      partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the greatest ``value_col`` of all rows strictly
-    before each row in ``order`` (NULL for the first row), computed as a
-    distributed prefix: per range partition maxima, their running maxima as
-    broadcast offsets, then a running maximum inside each partition."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _order_cols(order)
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
-    part_max = ranged.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
-    # One row per range partition: bounded by ``n`` and safe to broadcast.
-    carry = part_max.select(
-        "_part",
-        F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    in_part = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    before each row in ``order`` (NULL for the first row): per range partition
+    maxima, their running maxima as broadcast offsets, then a running maximum
+    inside each partition, all taken from one written copy."""
+    copy = _ranged_copy(df, _order_cols(order), partitions)
+    part_max = copy.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
+    # One row per range partition: at most 100,000 rows, safe to broadcast.
+    carry = part_max.select("_part", _before(F.max("_pmax")).alias("_carry"))
+    in_part = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranged.join(F.broadcast(carry), "_part")
+        copy.join(F.broadcast(carry), "_part")
         .withColumn(out_col, F.greatest(F.max(value_col).over(in_part), F.col("_carry")))
-        .drop("_part", "_carry")
+        .drop("_part", "_row", "_carry")
     )
