@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from admitlake.operators import cleaning, conform, extraction, inference, loading, names, quality
 from admitlake.operators.loading import DEFAULT_SOURCE
+from admitlake.operators.models import local_model_factory
 from admitlake.operators.ordering import with_sequence
 from admitlake.plans import load_jobs
 from admitlake.plans.store import ApplicantsTable, VersionedTable
 from admitlake.schemas import ANALYSIS_SUMMARY, INGEST_MARKS, RECORD_FIELDS
 from admitlake.session import job_clock, new_job_dir, spread_rows
 from admitlake.sources import json_records, staging, vocabulary
-from admitlake.sources.tables import read_table, table_path
+from admitlake.sources.tables import path_exists, read_table, table_path
+from admitlake.streaming.ingest import LANDED_RECORD
 
 # Sources whose marks ``read_watermark`` reports when none are named.
 DEFAULT_MARK_SOURCES = ["results_feed", "backfill_feed", "manual_upload", "unseen_feed"]
@@ -82,6 +84,9 @@ def profile_dataset(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """The university names; a missing list has no rows."""
+    if not path_exists(spark, table_path(d, "university_names")):
+        return spark.createDataFrame([], "line_no long, name string")
     return vocabulary.scan_vocabulary(read_table(spark, d, "university_names"))
 
 
@@ -123,8 +128,11 @@ def insert_new_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bulk_load(spark: SparkSession, d: str, limit: int | None = None) -> DataFrame:
+    """Loads the landed records; without any the table is created empty."""
     _, table, marks, _ = _warehouse(spark, d, "bulk_load")
-    return load_jobs.bulk_load(spark, _records(spark, d), table, marks, limit=limit)
+    landed = path_exists(spark, table_path(d, "result_records"))
+    records = _records(spark, d) if landed else spark.createDataFrame([], LANDED_RECORD)
+    return load_jobs.bulk_load(spark, records, table, marks, limit=limit)
 
 
 def advance_watermarks(spark: SparkSession, d: str) -> DataFrame:
@@ -218,13 +226,13 @@ def late_rows_report(spark: SparkSession, d: str, source: str = DEFAULT_SOURCE)
 
 
 def standardize_with_live_model(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
-    """Standardizes the landed records' names by asking a text model once per
-    distinct text (a local model file when given and loadable, else the
-    rule-based stand-in)."""
-    from admitlake.operators.models import default_model_factory
-
+    """Standardizes the landed records' names by asking the model in
+    ``model_path`` once per distinct text.  Without a path no text is
+    answered, and names are split from the texts by rule."""
+    unanswered = spark.createDataFrame([], "input_text string, reply string, reply_id long")
     out = inference.standardize_records(
         _records(spark, d), _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
-        model=default_model_factory(model_path),
+        replies=None if model_path else unanswered,
+        model=local_model_factory(model_path) if model_path else None,
     )
     return out.select("landing_id", "university", "program", "llm_generated_program", "llm_generated_university")

@@ -22,6 +22,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> dict:
+    """Where a file stream finds a stored table: the table's own folder, or
+    the dataset folder and a name filter when the table is a single file."""
+    path = table_path(base_dir, name)
+    if any(part.endswith(".parquet") and part != f"{name}.parquet" for part in list_dir(spark, path)):
+        return {"path": path, "glob": None}
+    return {"path": base_dir, "glob": f"{name}.parquet"}
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it is absent."""
     jvm = spark.sparkContext._jvm
