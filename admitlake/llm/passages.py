@@ -141,8 +141,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "row", F.monotonically_increasing_id()), "hashed_words")
     runs = texts.select("row", F.explode(F.arrays_zip("runs", "places")).alias("r")).select(
         "row", F.col("r")["runs"].alias("run"), F.col("r")["places"].alias("at"))
-    first = runs.groupBy("run").agg(
-        F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last")).where("first.row != last")
+    # Written first: a join in the same stage as the grouping could not split a very common run.
+    first = materialize(runs.groupBy("run").agg(
+        F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last")).where("first.row != last"), "shared_runs")
     matches = runs.join(first, "run").where("row != first.row").groupBy("row").agg(F.collect_list(
         F.struct(F.col("first.row").alias("other"), F.col("first.at").alias("y"), F.col("at").alias("x"))).alias("m"))
 
