@@ -34,7 +34,7 @@ def archive_pages(spark: SparkSession, d: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, d: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    return mixing.words_taken(_documents(spark, d))
+    return mixing.words_taken(read_table(spark, d, "documents"))
 
 
 def rate_quality(spark: SparkSession, d: str) -> DataFrame:
@@ -54,7 +54,7 @@ def find_shared_passages(spark: SparkSession, d: str) -> DataFrame:
 
 def report_personal_data(spark: SparkSession, d: str) -> DataFrame:
     """Where every document holds addresses, card and phone numbers and the like."""
-    return personal_data.personal_data_report(_documents(spark, d))
+    return personal_data.personal_data_report(read_table(spark, d, "documents"))
 
 
 def pack_documents(spark: SparkSession, d: str) -> DataFrame:
