@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.urls import RESULT_ID_SQL
 from admitlake.operators.analytics import SUMMARY_METRICS, summary_metrics
-from admitlake.operators.ordering import first_n
+from admitlake.operators.ordering import first_n, with_sequence
 from admitlake.schemas import APPLICANT_COLUMNS, INGEST_MARKS
 
 DEFAULT_SOURCE = "results_feed"
@@ -91,15 +91,23 @@ def order_by_result_id(conformed: DataFrame, order_key: str = "landing_id") -> l
 
 
 def select_next_batch(conformed: DataFrame, since: int, batch: int = 500,
-                      order_key: str = "landing_id") -> DataFrame:
+                      order_key: str = "landing_id", with_ties: bool = False) -> DataFrame:
     """The ``batch`` rows with the lowest result ids strictly above ``since``
     (NULL counts as 0), ties by ``order_key``, with their 1-based ``seq``.
 
+    A cut between rows of one id leaves the later ones out, and the next batch
+    starts above that id.  ``with_ties`` takes them all, beyond ``batch``.
+
     The filter on the bare column lets Parquet skip row groups when result ids
     are stored; the NULL branch folds away for ``since >= 0``.
     """
     above = (F.col("result_id") > F.lit(since)) | (F.col("result_id").isNull() & F.lit(0 > since))
-    return first_n(conformed.where(above), order_by_result_id(conformed, order_key), batch)
+    order = order_by_result_id(conformed, order_key)
+    picked = first_n(conformed.where(above), order, batch)
+    if not with_ties:
+        return picked
+    last = picked.agg(F.max(order[0])).first()[0]
+    return picked if last is None else with_sequence(conformed.where(above & (order[0] <= last)), order)
 
 
 def advance_marks(stored: DataFrame, proposals: DataFrame, now: _dt.datetime) -> DataFrame:

@@ -67,16 +67,18 @@ def bulk_load(spark: SparkSession, records: DataFrame, table: ApplicantsTable,
 
 def ingest_increment(spark: SparkSession, records: DataFrame, table: ApplicantsTable,
                      marks: VersionedTable, since: int | None = None, batch: int = 500,
-                     source: str = DEFAULT_SOURCE, now: _dt.datetime | None = None) -> DataFrame:
+                     source: str = DEFAULT_SOURCE, now: _dt.datetime | None = None,
+                     with_ties: bool = False) -> DataFrame:
     """Reads the mark (unless ``since`` is given), takes the next ``batch``
     records above it, inserts the new ones and, when anything was taken,
     advances the mark.  Returns ``(inserted, new_rows, since, watermark)``;
-    ``inserted`` counts every taken record, duplicates included."""
+    ``inserted`` counts every taken record, duplicates included.  With
+    ``with_ties`` the batch also takes all records that share its last id."""
     stored_marks = marks.read()
     if since is None:
         since = read_marks(spark, stored_marks, [source]).first()["last_seen"]
     conformed = to_applicants(records)
-    picked = select_next_batch(conformed, since, batch).checkpoint()
+    picked = select_next_batch(conformed, since, batch, with_ties=with_ties).checkpoint()
     stats = picked.agg(F.count(F.lit(1)).alias("n"), F.max("result_id").alias("top"),
                        url_estimate().alias("urls")).first()
     if stats["n"] == 0:

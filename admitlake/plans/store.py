@@ -10,6 +10,9 @@ that did commit is never written twice.
 summary) as immutable versions ``v=<n>.<attempt>``; a write adds the next
 version and never overwrites a path that may be read.  Only versions whose
 write committed (``_SUCCESS`` present) are visible.  Nothing is deleted.
+
+``FileStarts`` remembers the mark that was in force when each landed file
+first arrived, so that parts of one file in different batches meet one mark.
 """
 
 from __future__ import annotations
@@ -136,3 +139,23 @@ class VersionedTable:
             "errorifexists"
         ).parquet(f"{self.root}/v={v:010d}.{_attempt()}")
         return v
+
+
+class FileStarts:
+    SCHEMA = "source string, source_file string, first_mark long"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self, source: str) -> DataFrame:
+        """(source_file, first_mark).  A replayed batch may have added a file
+        twice; the mark never falls, so the lower value is the first."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], "source_file string, first_mark long")
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).where(F.col("source") == source).groupBy(
+            "source_file").agg(F.min("first_mark").alias("first_mark"))
+
+    def add(self, source: str, files: DataFrame) -> None:
+        """Appends (source_file, first_mark) rows."""
+        files.select(F.lit(source).alias("source"), "source_file", "first_mark").write.mode("append").parquet(self.path)

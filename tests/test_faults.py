@@ -6,11 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from admitlake.functions.robots import RobotsCache
-from admitlake.operators import extraction, ordering
+from admitlake.operators import extraction, loading, ordering
+from admitlake.operators.conform import to_applicants
 from admitlake.operators.models import local_model_factory
 from admitlake.plans import pipeline_jobs, stream_jobs
+from admitlake.plans.store import ApplicantsTable, VersionedTable
+from admitlake.schemas import INGEST_MARKS
+from admitlake.session import new_job_dir
+from admitlake.sources import json_records
 from admitlake.sources.json_records import scan_json_envelopes
 from admitlake.sources.tables import stream_source
+from admitlake.streaming.ingest import IngestStep
+from tests.fixture_rows import landed, records
 
 
 def test_positions_of_many_wide_rows(spark):
@@ -57,6 +64,44 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     assert stream_jobs.stream_route_messages(spark, str(tmp_path)).count() == stream_jobs.stream_route_messages(spark, d).count()
 
 
+def test_a_file_in_two_batches_keeps_its_first_mark(spark):
+    root = new_job_dir(spark, "split-file")
+    table = ApplicantsTable(spark, f"{root}/applicants")
+    marks = VersionedTable(spark, f"{root}/marks", INGEST_MARKS)
+    step = IngestStep(table, marks)
+    parts = [[(1, "u/100", "f1"), (2, "u/300", "f1")],
+             [(3, "u/200", "f1"), (4, "u/250", "f2"), (5, "u/400", "f2")]]
+    for i, part in enumerate(parts):
+        step(records(spark, [landed(n, url, source_file=f) for n, url, f in part]), i)
+    # u/200 belongs to the file that began before any mark; u/250 came after 300 was seen.
+    assert sorted(r.url for r in table.read().collect()) == ["u/100", "u/200", "u/300", "u/400"]
+    assert loading.read_marks(spark, marks.read(), ["results_feed"]).first().last_seen == 400
+
+
+def test_a_batch_may_keep_rows_that_share_its_last_id(spark):
+    rows = to_applicants(records(spark, [landed(n, url) for n, url in [
+        (1, "a/7"), (2, "a/5"), (3, "b/7"), (4, "a/9"), (5, None)]]), keep=("landing_id",))
+    picked = lambda **how: [(r.seq, r.landing_id) for r in loading.select_next_batch(
+        rows, 0, 2, **how).orderBy("seq").collect()]
+    assert picked() == [(1, 2), (2, 1)]
+    assert picked(with_ties=True) == [(1, 2), (2, 1), (3, 3)]
+    assert loading.select_next_batch(rows, 9, 2, with_ties=True).count() == 0
+
+
+def test_exported_records_read_back(spark):
+    root = new_job_dir(spark, "export")
+    json_records.write_json_records(records(spark, [landed(2, None), landed(1, "u/é")]), root, ["landing_id"])
+    back = json_records.scan_json_line_records(spark, root, json_records.STRICT).orderBy("pos").collect()
+    assert [(r.pos, r.url, r.gpa) for r in back] == [(0, "u/é", "3.5"), (1, None, "3.5")]
+    # Lines made up for the test, two of them deliberately broken.
+    broken = new_job_dir(spark, "broken-lines")
+    spark.createDataFrame([('{"url": "x", "gre": 320}',), ('{"url": ',), ("[1]",), ("",)], "value string").write.text(broken)
+    lenient = json_records.scan_json_line_records(spark, broken)
+    assert lenient.count() == 1 and [(r.pos, r.url, r.gre) for r in lenient.collect()] == [(None, "x", "320")]
+    with pytest.raises(Exception):
+        json_records.scan_json_line_records(spark, broken, json_records.STRICT).collect()
+
+
 @pytest.mark.skipif(importlib.util.find_spec("llama_cpp") is not None, reason="local models can run here")
 def test_a_model_that_cannot_run_is_an_error():
     with pytest.raises(ModuleNotFoundError):
