@@ -117,24 +117,27 @@ class LanguageModel:
         return names.tolist(), score * known, known
 
 
-def _separate(x: np.ndarray, y: np.ndarray, strength: float = 1e-4, steps: int = 100) -> tuple[np.ndarray, float]:
+def _separate(products: np.ndarray, y: np.ndarray, strength: float = 1e-4, steps: int = 100) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both sides weighed
-    alike) by accelerated gradient steps.  ``y`` is 1 or -1."""
+    alike) by accelerated gradient steps.  ``y`` is 1 or -1.
+
+    The weights are a sum of the rows, so the steps need only the rows' inner
+    products; the result is how often each row counts in that sum.
+    """
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    # The largest eigenvalue of the weighted covariance bounds the curvature.
-    v = np.ones(x.shape[1], np.float32)
+    # The largest eigenvalue of the weighted products bounds the curvature.
+    v = np.ones(len(y), np.float32)
     for _ in range(15):
-        v = x.T @ (share * (x @ v))
+        v = products @ (share * v)
         size = np.linalg.norm(v)
         v /= max(size, 1e-12)
     rate = 1 / (2 * size * 1.1 + strength)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    w = ahead = np.zeros(len(y), np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (x.T @ (-2 * share * y * slack) + strength * ahead)
+        slack = np.maximum(0, 1 - y * (products @ ahead))
+        new = ahead - rate * (-2 * share * y * slack + strength * ahead)
         ahead, w = new + step / (step + 3) * (new - w), new
-    return w[:-1], float(w[-1])
+    return w
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -179,14 +182,16 @@ def _fit(x: np.ndarray, langs: np.ndarray, languages: list[str]) -> LanguageMode
     families = Decision(sorted(set(family_of.values())))
     inside = [Decision([lang for lang in languages if family_of[lang] == f]) for f in families.members]
     rows_of = {m: np.array([family_of[a] == m for a in langs], bool) for m in families.members}
+    products = x @ x.T + 1  # the 1 stands for the bias
     columns, bias = [], []
     for decision, members in [(families, rows_of), *((d, {m: langs == m for m in d.members}) for d in inside)]:
         decision.first_column = len(columns)
         for a, b in decision.pairs:
             ours, theirs = members[decision.members[a]], members[decision.members[b]]
-            w, b0 = _separate(x[ours | theirs], np.where(ours[ours | theirs], 1, -1).astype(np.float32))
-            columns.append(w * scale)
-            bias.append(b0)
+            rows = np.flatnonzero(ours | theirs)
+            times = _separate(products[np.ix_(rows, rows)], np.where(ours[rows], 1, -1).astype(np.float32))
+            columns.append(times @ x[rows] * scale)
+            bias.append(float(times.sum()))
     counts = np.ones(len(seen))
     counts[0] = 0
     return LanguageModel(families, inside, np.stack([*columns, seen, counts], 1).astype(np.float32), np.array(bias))
