@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.llm import language_id, mixing, packing, personal_data, shingle_join
-from admitlake.llm.tables import materialize
+from admitlake.llm.tables import has_letter, materialize
 from admitlake.session import spread_rows
 from admitlake.sources.tables import read_table
 
@@ -24,9 +24,16 @@ LEAST_KNOWN = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
-    """Names the language of every document and drops texts in none."""
+    """Names the language of every document and drops texts in none.
+
+    When no document has a language, there is nothing to tell them apart by:
+    every text with letters stays, its ``lang`` as it was.
+    """
     docs = spread_rows(docs)
-    found = language_id.identify(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(has_letter(docs["text"]))
+    found = language_id.identify(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_share") >= LEAST_KNOWN)).withColumn(
         "lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -127,3 +127,11 @@ def test_pipeline_keeps_clean_documents(spark, docs):
     _, identify = corpus_pipeline.STAGES[0]
     kept = {r.doc_id for r in identify(spark, docs, "").collect()}
     assert set(range(240)) <= kept and not kept & {2000, 2001, 2002, 2003}
+
+
+def test_documents_without_any_language_stay(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns and kept.where("lang is not null").count() == 0
+    with_letters = [(i, t) for i, t, _ in rows if any(c.isalpha() for c in t)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(with_letters, key=str)
