@@ -1,12 +1,18 @@
 """Finding passages that documents share, word for word or with small changes.
 
-Runs of eight words are sampled so that any equal stretch of 23 words holds a
-sampled run in both documents (winnowing).  A run that several documents hold
-is matched with the first of them, so a passage in a million documents gives a
-million matches, not their square.  Matches in the same order in both texts
-are chained, at a cost for the words left out between them; the best chain up
-to each match is the best one in a Fenwick tree.  The two sides of a chain are
-then aligned word by word, which tells how alike they are.
+Two kinds of keys are taken from each text.  Runs of eight words are sampled so
+that any equal stretch of 23 words holds a sampled run in both documents
+(winnowing).  Links are pairs of three-word runs up to 48 words apart, about one
+for each word; passages with a fifth of their words changed still share several,
+and a document that holds only a part of a passage lacks the links that reach
+beyond that part, so it does not hide the later holders of the whole.
+
+A key that several documents hold is matched with the first of them, so a
+passage in a million documents gives a million matches, not their square.
+Matches in the same order in both texts are chained, at a cost for the words
+left out between them; the best chain up to each match is the best one in a
+Fenwick tree.  The two sides of a chain are then aligned word by word, which
+tells how alike they are.
 """
 
 from __future__ import annotations
@@ -21,31 +27,62 @@ from admitlake.llm.tables import Batches, keep_columns, materialize, texts_of
 from admitlake.session import ship_package, spread_rows
 
 RUN, WINDOW = 8, 16
+END, SPAN = 3, 46  # words at each end of a link, and the distance that its ends stay below
+GAP = RUN + WINDOW  # most words between two matches of one chain
 GAP_COST = 0.1  # per word left out on either side
-MARGIN = RUN + WINDOW  # words around a chain into which a passage may reach
-MIX = np.uint64(0x9E3779B97F4A7C15)
+WORTH = 5  # of a match besides its words, so that it outweighs a gap
+MARGIN = 48  # words around a chain into which a passage may reach
+# Words left out on each side where two texts go on alike after a change.
+STEPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2)]
+MIX, MIX_RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _hashed_runs(words: np.ndarray, length: int) -> np.ndarray:
+    runs = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for k in range(length):
+        runs = (runs ^ (runs >> np.uint64(29)) ^ words[k:len(runs) + k]) * MIX
+    return runs
 
 
 def sampled_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the runs that are least in some window."""
-    if len(words) < RUN:
-        return np.zeros(0, np.uint64), np.zeros(0, int)
-    runs = np.zeros(len(words) - RUN + 1, np.uint64)
-    for k in range(RUN):
-        runs = (runs ^ (runs >> np.uint64(29)) ^ words[k:len(words) - RUN + 1 + k]) * MIX
+    runs = _hashed_runs(words, RUN)
+    if not len(runs):
+        return runs, np.zeros(0, int)
     windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, len(runs)))
     at = np.unique(windows.argmin(1) + np.arange(len(windows)))
     return runs[at], at
 
 
+def keys_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the sampled runs and links of a text.  A place is
+    (first word * SPAN + distance of the ends) * 2, and 1 more if the text has
+    the same key before."""
+    hashes, at = sampled_runs(words)
+    found, places = [hashes], [at * SPAN + RUN - END]
+    ends = _hashed_runs(words, END)
+    right = (ends ^ (ends >> np.uint64(31))) * MIX_RIGHT
+    few = np.uint64(2**64 // (SPAN - END))
+    for apart in range(END, min(SPAN, len(ends))):
+        links = ends[:-apart] + right[apart:]
+        at = np.flatnonzero(links < few)
+        found.append(links[at])
+        places.append(at * SPAN + apart)
+    hashes, at = np.concatenate(found), np.concatenate(places)
+    order = np.argsort(at, kind="stable")
+    hashes, at = hashes[order], at[order] * 2 + 1
+    at[np.unique(hashes, return_index=True)[1]] -= 1
+    return hashes, at
+
+
 def _straight_parts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Matched runs joined to straight parts: columns x, x end, y, y end."""
+    """Matched words joined to straight parts: columns x, x end, y, y end."""
     order = np.lexsort((x, y - x))
     x, y = x[order], y[order]
-    new = np.append(True, (np.diff(y - x) != 0) | (np.diff(x) > RUN + WINDOW))
+    new = np.append(True, (np.diff(y - x) != 0) | (np.diff(x) > GAP))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(x)) - 1
-    return np.stack([x[first], x[last] + RUN, y[first], y[last] + RUN], 1)
+    return np.stack([x[first], x[last] + END, y[first], y[last] + END], 1)
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -73,7 +110,8 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
             best = max(best, tree[k])
             k -= k & -k
         gained = best[0] - GAP_COST * (x0[i] + y0[i])
-        score[i], before[i] = x1[i] - x0[i] + max(gained, 0), best[1] if gained > 0 else -1
+        joined = gained > 0 and x0[i] - x1[best[1]] <= GAP and y0[i] - y1[best[1]] <= GAP
+        score[i], before[i] = x1[i] - x0[i] + WORTH + (gained if joined else 0), best[1] if joined else -1
     used, found = [False] * len(parts), []
     for end in sorted(range(len(parts)), key=score.__getitem__, reverse=True):
         i, start = end, -1
@@ -97,13 +135,47 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - free.bit_count()
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words two stretches go on alike, a few changed ones included."""
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many words of each two stretches go on alike, changes included."""
     n = min(len(a), len(b))
-    if not n:
-        return 0
-    gain = np.cumsum(np.where(a[:n] == b[:n], 1, -2))
-    return int(gain.argmax()) + 1 if gain.max() > 0 else 0
+    if np.array_equal(a[:n], b[:n]):
+        return n, n
+    a, b = a.tolist(), b.tolist()
+    i = j = gain = most = 0
+    best = 0, 0
+    while i < len(a) and j < len(b) and gain > most - 12:
+        if a[i] == b[j]:
+            i, j, gain = i + 1, j + 1, gain + 1
+            if gain > most:
+                most, best = gain, (i, j)
+        else:
+            s, t = next(((s, t) for s, t in STEPS if a[i + s:i + s + 2] == b[j + t:j + t + 2] != []), (1, 1))
+            i, j, gain = i + s, j + t, gain - s - t
+    return best
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> tuple[int, float]:
+    same = len(a) if np.array_equal(a, b) else common_words(a, b)
+    return same, 2 * same / max(len(a) + len(b), 1)
+
+
+def passages_in(a: np.ndarray, b: np.ndarray, chain: tuple[int, int, int, int], min_words: int, min_similarity: float
+                ) -> list[tuple[int, int, int, int, int, float]]:
+    """The passages along a chain between two stretches: start and end in
+    both, words in common and similarity.  If the whole is not alike enough,
+    there may be one at each end with other text between them."""
+    x0, x1, y0, y1 = chain
+    (back, back_b), (on, on_b) = _reach(a[:x0][::-1], b[:y0][::-1]), _reach(a[x1:], b[y1:])
+    x0, x1, y0, y1 = x0 - back, x1 + on, y0 - back_b, y1 + on_b
+    same, alike = _alike(a[x0:x1], b[y0:y1])
+    if same < min_words:
+        return []
+    if alike >= min_similarity:
+        return [(x0, x1, y0, y1, same, alike)]
+    (i, j), (k, m) = _reach(a[x0:x1], b[y0:y1]), _reach(a[x0:x1][::-1], b[y0:y1][::-1])
+    parts = {(x0, x0 + i, y0, y0 + j), (x1 - k, x1, y1 - m, y1)}
+    rated = [(*p, *_alike(a[p[0]:p[1]], b[p[2]:p[3]])) for p in sorted(parts)]
+    return [r for r in rated if r[4] >= min_words and r[5] >= min_similarity]
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 40,
@@ -124,28 +196,34 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            out: dict[str, list] = {"words": [], "runs": [], "places": []}
+            words = []
             for text in texts_of(batch, "text"):
                 split = text.encode().lower().split()
                 h = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, len(split))
-                runs, places = sampled_runs(h)
-                out["words"].append((h >> np.uint64(48)).astype("<u2").tobytes())
-                out["runs"].append(runs.view(np.int64))
-                out["places"].append(places.astype(np.int32))
-            yield keep_columns(batch, ["id"], {c: pa.array(v, t) for (c, v), t in zip(
-                out.items(), [pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())], strict=True)})
+                words.append((h >> np.uint64(48)).astype("<u2").tobytes())
+            yield keep_columns(batch, ["id"], {"words": pa.array(words, pa.binary())})
+
+    def list_keys(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
+                texts = [np.frombuffer(w, "<u2").astype(np.uint64) for w in part.column("words").to_pylist()]
+                keys = [keys_of(w if len(w) >= min_words else w[:0]) for w in texts]
+                rows = np.repeat(part.column("row").to_numpy(), [len(k) for k, _ in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(rows), *(
+                    pa.array(np.concatenate(c).view(np.int64)) for c in zip(*keys, strict=True))], names=["row", "run", "at"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = materialize(spread_rows(named).mapInArrow(
-        measure, f"id {id_type}, words binary, runs array<bigint>, places array<int>").withColumn(
+    texts = materialize(spread_rows(named).mapInArrow(measure, f"id {id_type}, words binary").withColumn(
         "row", F.monotonically_increasing_id()), "hashed_words")
-    runs = texts.select("row", F.explode(F.arrays_zip("runs", "places")).alias("r")).select(
-        "row", F.col("r")["runs"].alias("run"), F.col("r")["places"].alias("at"))
+    # Keys are several times as large as the words, so they are made again for each use instead of being stored.
+    runs = texts.select("row", "words").mapInArrow(list_keys, "row bigint, run bigint, at bigint")
     # Written first: a join in the same stage as the grouping could not split a very common run.
-    first = materialize(runs.groupBy("run").agg(
-        F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last")).where("first.row != last"), "shared_runs")
-    matches = runs.join(first, "run").where("row != first.row").groupBy("row").agg(F.collect_list(
-        F.struct(F.col("first.row").alias("other"), F.col("first.at").alias("y"), F.col("at").alias("x"))).alias("m"))
+    first = materialize(runs.where("at % 2 = 0").groupBy("run").agg(
+        F.min("row").alias("other"), F.min_by("at", "row").alias("y"), F.max("row").alias("last")).where(
+        "other != last").drop("last"), "shared_runs")
+    matches = runs.join(first, "run").where("row != other").groupBy("row").agg(F.collect_list(
+        F.struct("other", "y", F.col("at").alias("x"))).alias("m"))
 
     def chain(batches: Batches) -> Batches:
         for batch in batches:
@@ -154,10 +232,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             ends = np.cumsum(lists.value_lengths().to_numpy())
             found = []
             for row, low, high in zip(rows, np.append(0, ends[:-1]), ends, strict=True):
-                order = low + np.argsort(other[low:high], kind="stable")
-                cuts = np.flatnonzero(np.diff(other[order])) + 1
-                for part in np.split(order, cuts):
-                    found += [(row, int(other[part[0]]), *c) for c in chains(x[part], y[part])
+                # Both ends of each match, by document and place.
+                (x0, x_apart), (y0, y_apart) = (np.divmod(c[low:high] // 2, SPAN) for c in (x, y))
+                ends_of = np.stack([np.tile(other[low:high], 2), np.append(x0, x0 + x_apart), np.append(y0, y0 + y_apart)])
+                o, xs, ys = ends_of[:, np.lexsort(ends_of[::-1])]
+                new = np.append(True, (np.diff(o) != 0) | (np.diff(xs) != 0) | (np.diff(ys) != 0))
+                o, xs, ys = o[new], xs[new], ys[new]
+                cuts = np.flatnonzero((np.diff(o) != 0) | (np.diff(xs) > GAP + END)) + 1
+                for start, end in zip([0, *cuts], [*cuts, len(o)], strict=True):
+                    found += [(row, int(o[start]), *c) for c in chains(xs[start:end], ys[start:end])
                               if c[1] - c[0] + 2 * MARGIN >= min_words]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [[]] * 6)], names=CHAIN)
@@ -179,14 +262,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for i, r in enumerate(batch.select(["x", "x_end", "y", "y_end", "ours", "theirs"]).to_pylist()):
                 a, b = np.frombuffer(r["ours"], "<u2"), np.frombuffer(r["theirs"], "<u2")
                 a0, b0 = min(r["x"], MARGIN), min(r["y"], MARGIN)
-                a1, b1 = a0 + r["x_end"] - r["x"], b0 + r["y_end"] - r["y"]
-                back, on = _reach(a[:a0][::-1], b[:b0][::-1]), _reach(a[a1:], b[b1:])
-                ours, theirs = a[a0 - back:a1 + on], b[b0 - back:b1 + on]
-                same = len(ours) if np.array_equal(ours, theirs) else common_words(ours, theirs)
-                alike = 2 * same / (len(ours) + len(theirs))
-                if same >= min_words and alike >= min_similarity:
+                along = a0, a0 + r["x_end"] - r["x"], b0, b0 + r["y_end"] - r["y"]
+                for x0, x1, y0, y1, *rated in passages_in(a, b, along, min_words, min_similarity):
+                    x, y = r["x"] - a0, r["y"] - b0
                     keep.append(i)
-                    out.append((r["x"] - back, r["x_end"] + on, r["y"] - back, r["y_end"] + on, same, alike))
+                    out.append((x + x0, x + x1, y + y0, y + y1, *rated))
             columns = list(zip(*out, strict=True)) if out else [[]] * 6
             kept = batch.select(["id", "other_id"]).take(pa.array(keep, pa.int64()))
             yield keep_columns(kept, ["id", "other_id"], {

@@ -95,6 +95,19 @@ def test_passages_with_changes_are_found_and_others_are_not(spark):
         assert all(r.similarity > 0.95 for r in own)
 
 
+def test_holders_of_parts_do_not_hide_a_passage(spark):
+    rng = random.Random(8)
+    texts = []
+    for parts in ([(0, 34), (23, 60)], [(0, 36), (12, 48), (24, 60)]):
+        for _ in range(10):
+            passage = sentence(rng, 60).split()
+            for low, high in [*parts, (0, 60), (0, 60)]:
+                texts.append(" ".join([sentence(rng, 30), *passage[low:high], sentence(rng, 30)]))
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    whole = {(*sorted((r.doc_id, r.other_id)),) for r in found.collect() if r.n_common >= 60}
+    assert whole == {(i - 1, i) for i in [*range(3, 40, 4), *range(44, 90, 5)]}
+
+
 def test_passages_of_copies_and_empty_tables(docs, no_docs):
     whole = [r for r in passages.shared_passages(docs).collect() if (r.doc_id or 0) >= 1000 or r.doc_id == 3]
     assert len({r.doc_id for r in whole}) == 40 and len({r.other_id for r in whole}) == 1
