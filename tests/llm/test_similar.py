@@ -108,6 +108,31 @@ def test_holders_of_parts_do_not_hide_a_passage(spark):
     assert whole == {(i - 1, i) for i in [*range(3, 40, 4), *range(44, 90, 5)]}
 
 
+def test_passages_with_evenly_spread_changes(spark):
+    rng = random.Random(9)
+    texts, cases = [], []
+    for every, kind in [(8, "change"), (6, "change"), (5, "change"), (5, "leave out"), (4, "leave out"), (9, "add")]:
+        for length in [80, 100, 200] * 4:
+            passage = sentence(rng, length).split()
+            other = []
+            for i, word in enumerate(passage):
+                changes = i % every == every - 1
+                other += [word] if not changes else {"change": [f"new{i}"], "leave out": [], "add": [word, f"new{i}"]}[kind]
+            cases.append((every, kind, length))
+            texts += [" ".join([sentence(rng, 30), *p, sentence(rng, 30)]) for p in (passage, other)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    pairs = {min(r.doc_id, r.other_id) for r in found.collect() if abs(r.doc_id - r.other_id) == 1}
+    assert [case for i, case in enumerate(cases) if 2 * i not in pairs] == []
+
+
+def test_two_passages_with_other_text_between(spark):
+    rng = random.Random(10)
+    one, two = sentence(rng, 45), sentence(rng, 45)
+    rows = [(i, " ".join([one, sentence(rng, 24), two])) for i in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end) for r in found) == [(0, 45), (69, 114)]
+
+
 def test_passages_of_copies_and_empty_tables(docs, no_docs):
     whole = [r for r in passages.shared_passages(docs).collect() if (r.doc_id or 0) >= 1000 or r.doc_id == 3]
     assert len({r.doc_id for r in whole}) == 40 and len({r.other_id for r in whole}) == 1
