@@ -1,9 +1,9 @@
 """Nearest vectors by inner product through balanced posting lists.
 
 Vectors are dealt to the lists of their nearest centroids; one near a border
-goes to several lists.  A query finds its nearest centroids on a neighbour
-graph kept in memory, leaves out lists that are much farther than the nearest
-one, and is compared with every vector of the rest.
+goes to several lists.  A query is compared with all centroids, leaves out lists
+that are much farther than the nearest one unless the nearer ones hold too few
+vectors, and is compared with every vector of the rest.
 
 The largest inner product becomes the least distance by one more coordinate,
 which brings all vectors to the same length and is zero for queries.
@@ -14,8 +14,6 @@ queries are cut into parts of bounded size that meet pairwise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -30,40 +28,21 @@ LIST_VECTORS, MOST_LISTS = 400, 8192
 SAMPLE = 60_000
 COPIES, COPY_RATIO = 4, 1.15
 PROBES, PROBE_RATIO = 24, 2.0
+# Each query is compared with at least so many times the vectors that it asks for.
+CANDIDATES = 10
 PART_VECTORS = 4000
 
 
-@dataclass
-class Centroids:
-    """Centroids, with the numbers of each one's neighbours in the graph and
-    the entries at which every search starts."""
-
-    points: np.ndarray
-    neighbours: np.ndarray
-    entries: np.ndarray
-
-    def _distances(self, asked: np.ndarray, of: np.ndarray) -> np.ndarray:
-        near = self.points[of]
-        return (near * near).sum(2) - 2 * np.einsum("qd,qkd->qk", asked, near) + (asked * asked).sum(1)[:, None]
-
-    def search(self, asked: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest ``width`` centroids of each row found on the graph, and
-        their squared distances: from the entries on, the best centroids are
-        replaced by better neighbours of theirs until none is left."""
-        width = min(width, len(self.points))
-        best = np.tile(self.entries, (len(asked), 1))
-        before = None
-        while before is None or not np.array_equal(best, before):
-            before = best
-            pool = np.sort(np.concatenate([best, self.neighbours[best].reshape(len(asked), -1)], 1), 1)
-            d = self._distances(asked, pool)
-            d[:, 1:][pool[:, 1:] == pool[:, :-1]] = np.inf
-            top = np.argsort(d, 1, kind="stable")[:, :max(width, len(self.entries))]
-            best, near = np.take_along_axis(pool, top, 1), np.take_along_axis(d, top, 1)
-        return best[:, :width], near[:, :width]
-
-
-def fit_centroids(sample: np.ndarray, lists: int) -> Centroids:
+def nearest_centroids(points: np.ndarray, asked: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` centroids nearest to each row and their squared distances."""
+    d = (points * points).sum(1) - 2 * asked @ points.T + (asked * asked).sum(1)[:, None]
+    top = np.sort(np.argpartition(d, width - 1, 1)[:, :width], 1) if width < len(points) else np.tile(np.arange(len(points)), (len(d), 1))
+    near = np.take_along_axis(d, top, 1)
+    order = np.argsort(near, 1, kind="stable")
+    return np.take_along_axis(top, order, 1), np.take_along_axis(near, order, 1)
+
+
+def fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Balanced clusters: the sample is halved at the median along its widest
     direction again and again, and the centres are then settled by a few
     steps of k-means that make full clusters look farther away."""
@@ -93,10 +72,7 @@ def fit_centroids(sample: np.ndarray, lists: int) -> Centroids:
         weight += 0.1 * spread * np.clip(held / held.mean() - 1, -1, 1)
         for i in np.flatnonzero(held):
             points[i] = sample[near == i].mean(0)
-    apart = (points * points).sum(1)[None] - 2 * points @ points.T
-    neighbours = np.argsort(apart, 1, kind="stable")[:, :min(17, len(points))]
-    entries = np.linspace(0, len(points) - 1, min(32, len(points))).astype(int)
-    return Centroids(points, neighbours, np.unique(entries))
+    return points
 
 
 def _classes(vectors: DataFrame, most: int) -> DataFrame:
@@ -106,8 +82,11 @@ def _classes(vectors: DataFrame, most: int) -> DataFrame:
         "class", F.monotonically_increasing_id()), "vector_classes")
 
 
-def _with_lists(rows: DataFrame, centroids, longest: float, copies: int, ratio: float) -> DataFrame:
-    """(class, v, list): ``rows`` once per list; a ``longest`` of 0 marks queries."""
+def _with_lists(rows: DataFrame, centroids, longest: float, copies: int, ratio: float, held: np.ndarray | None = None,
+                least: int = 0) -> DataFrame:
+    """(class, v, list): ``rows`` once per list; a ``longest`` of 0 marks queries.
+    Where the lists ``held`` so many vectors, further ones are added until
+    there are ``least``."""
 
     def deal(batches):
         for rows in batches:
@@ -115,9 +94,16 @@ def _with_lists(rows: DataFrame, centroids, longest: float, copies: int, ratio:
                 part = rows.iloc[at:at + 512]
                 v = np.stack(part["v"]).astype(np.float64)
                 extra = np.sqrt(np.maximum(longest - (v * v).sum(1), 0)) if longest else np.zeros(len(v))
-                lists, d = centroids.value.search(np.column_stack([v, extra]), copies)
+                width = min(copies, len(centroids.value))
+                lists, d = nearest_centroids(centroids.value, np.column_stack([v, extra]), width)
+                while held is not None and width < len(centroids.value) and held[lists].sum(1).min() < least:
+                    width = min(2 * width, len(centroids.value))
+                    lists, d = nearest_centroids(centroids.value, np.column_stack([v, extra]), width)
                 d = np.maximum(d, 0)
-                row, k = np.nonzero(d <= ratio ** 2 * d[:, :1] + 1e-12)
+                taken = (d <= ratio ** 2 * d[:, :1] + 1e-12) & (np.arange(width) < copies)
+                if held is not None:
+                    taken |= np.cumsum(held[lists], 1) - held[lists] < least
+                row, k = np.nonzero(taken)
                 yield pd.DataFrame({"class": part["class"].to_numpy()[row], "v": part["v"].to_numpy()[row],
                                     "list": lists[row, k]})
 
@@ -154,7 +140,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
     asked = materialize(rows.where("asks").select("id", "v").join(classes.select("v", "class"), "v").select("id", "class"), "queries")
     asked_classes = classes.join(asked.select("class").distinct(), "class")
     points = materialize(_with_lists(classes, centroids, longest, COPIES, COPY_RATIO), "posting_lists")
-    probing = materialize(_with_lists(asked_classes, centroids, 0.0, probes, PROBE_RATIO), "probed_lists")
+    held = np.zeros(len(centroids.value), int)
+    for r in points.groupBy("list").count().collect():  # at most MOST_LISTS rows
+        held[r["list"]] = r["count"]
+    # A vector is in up to COPIES of the lists.
+    least = COPIES * CANDIDATES * (k + 1)
+    probing = materialize(_with_lists(asked_classes, centroids, 0.0, probes, PROBE_RATIO, held, least), "probed_lists")
     found = _compare(points, probing, k + 1)
 
     best = Window.partitionBy("q").orderBy(F.desc("score"), "least")

@@ -167,6 +167,25 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert hits / (20 * len(found)) >= 0.95
 
 
+def test_clusters_far_apart_are_all_reached(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 10)  # 600 lists
+    rng = np.random.default_rng(6)
+    sizes = [3000, *[60] * 49, 50, 5, 5]
+    v = np.concatenate([rng.normal(size=8) * 20 + rng.normal(size=(n, 8)) for n in sizes])
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(table, "vec_id % 10 = 0", probes=8).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(found) == list(range(0, len(v), 10)) and {len(f) for f in found.values()} == {20}
+    hits = 0
+    for q, ids in found.items():
+        scores = v @ v[q]
+        scores[q] = -np.inf
+        hits += len(ids & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / (20 * len(found)) >= 0.95
+
+
 def test_few_vectors_find_all_others(spark):
     few = spark.createDataFrame([(20, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [0.5, 3.0])], "vec_id long, embedding array<float>")
     found = vector_search.nearest(few, "vec_id % 20 = 0").orderBy("rank").collect()
