@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.llm import (
-    language_id, mixing, packing, passages, perplexity, personal_data, shingle_join, token_counts, vector_search, warc)
+    collocations, divergence, language_id, mixing, packing, passages, perplexity, personal_data, shingle_join, token_counts,
+    toxicity, vector_search, warc)
 from admitlake.session import new_job_dir, spread_rows
 from admitlake.sources.tables import read_table
 
@@ -70,3 +71,23 @@ def group_similar_documents(spark: SparkSession, d: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, d: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context of 4096."""
     return token_counts.count_tokens(_documents(spark, d))
+
+
+def score_toxicity(spark: SparkSession, d: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled
+    ones; ``held_out`` marks the others, for measuring accuracy."""
+    held_out = lambda df: F.crc32(df["doc_id"].cast("string")) % 5 == 0
+    docs, labels = _documents(spark, d), read_table(spark, d, "labels")
+    lexicon = toxicity.train(docs, labels.where(~held_out(labels)))
+    marked = docs.withColumn("held_out", F.coalesce(held_out(docs), F.lit(False)))
+    return toxicity.score_texts(marked, lexicon, keep=["doc_id", "held_out"])
+
+
+def mine_collocations(spark: SparkSession, d: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.top_collocations(_documents(spark, d))
+
+
+def audit_sources(spark: SparkSession, d: str) -> DataFrame:
+    """How far the sources of each language are apart in their use of terms."""
+    return divergence.source_divergence(_documents(spark, d))
