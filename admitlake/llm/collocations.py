@@ -33,8 +33,8 @@ LONGEST = 5  # words in a phrase
 # The first search takes in words up to this many times the least count, later ones more by WIDER.
 FIRST_WORDS, WIDER = 16, 256
 LEAST_BITS, MOST_BITS = 16, 28  # of the number of bits in a bit table: 8 KB to 32 MB
-HELD_WORDS = 400_000  # different words that a task counts before it passes them on
-RUN_WORDS = 1 << 18
+HELD_WORDS = 300_000  # different words that a task counts before it passes them on
+RUN_WORDS = 1 << 17  # words that a task looks through at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # UTF-8 has no byte 255; it stands for the end of a piece.
@@ -111,28 +111,39 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def write_runs(docs: DataFrame, frequent: BitTable) -> DataFrame:
-    """(lang, words): stretches of hashed frequent words with 0 between them."""
+    """(lang, words): the hashed frequent words of each text, with 0 where
+    others or the ends of pieces stood, and at the end."""
 
     def hash_words(batches: Batches) -> Batches:
         for batch in batches:
             langs, runs = [], []
-            for lang, texts in _by_language(batch):
-                held: list[bytes] = []
-                for i, text in enumerate(texts):
-                    held += [*pieces_as_words(text), b"\xff"]
-                    if len(held) > RUN_WORDS or i == len(texts) - 1:
-                        h = word_hashes(lang, held)
-                        h[~frequent_bits.value.holds(h)] = 0
-                        h = h[np.append(True, (h[1:] != 0) | (h[:-1] != 0))]
-                        langs.append(lang)
-                        runs.append(h.tobytes())
-                        held = []
+            for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch, "text"), strict=True):
+                h = word_hashes(lang, [*pieces_as_words(text), b"\xff"])
+                h[~shared.value.holds(h)] = 0
+                h = h[np.append(True, (h[1:] != 0) | (h[:-1] != 0))]
+                if len(h) > 1:
+                    langs.append(lang)
+                    runs.append(h.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(runs, pa.binary())], names=["lang", "words"])
 
-    frequent_bits = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     return docs.mapInArrow(hash_words, "lang string, words binary")
 
 
+def _joined_runs(batches: Batches) -> Iterator[np.ndarray]:
+    """The runs of many texts in one array, so that short ones cost little."""
+    for batch in batches:
+        held, size = [], 0
+        for run in batch.column("words"):
+            held.append(run.as_buffer())
+            size += len(held[-1])
+            if size > 8 * RUN_WORDS:
+                yield np.frombuffer(b"".join(held), np.uint64)
+                held, size = [], 0
+        if held:
+            yield np.frombuffer(b"".join(held), np.uint64)
+
+
 def windows(words: np.ndarray, promising: BitTable, frequent: list[BitTable]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """For each length from 2 words on: the hashes of all stretches of up to
     that length, and the places of those that may be frequent phrases.
@@ -166,12 +177,11 @@ def _count_next(runs: DataFrame, promising: BitTable, frequent: list[BitTable])
     shared = runs.sparkSession.sparkContext.broadcast((promising, frequent))
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for run in batch.column("words").to_pylist():
-                for length, hashes, at in windows(np.frombuffer(run, np.uint64), *shared.value):
-                    if length == len(shared.value[1]) + 2 and len(at):
-                        found, n = np.unique(hashes[-1][at], return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+        for run in _joined_runs(batches):
+            for length, hashes, at in windows(run, *shared.value):
+                if length == len(shared.value[1]) + 2 and len(at):
+                    found, n = np.unique(hashes[-1][at], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["phrase", "n"])
 
     return runs.mapInArrow(count, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
 
@@ -183,23 +193,22 @@ def _describe(runs: DataFrame, promising: BitTable, frequent: list[BitTable]) ->
 
     def describe(batches: Batches) -> Batches:
         told: set[int] = set()
-        for batch in batches:
+        for run in _joined_runs(batches):
             out: list[list] = [[], [], [], []]
-            for run in batch.column("words").to_pylist():
-                for length, hashes, at in windows(np.frombuffer(run, np.uint64), shared.value[0], shared.value[1]):
-                    if length > len(shared.value[1]) + 1:
-                        break
-                    _, first = np.unique(hashes[-1][at], return_index=True)
-                    for i in at[first].tolist():
-                        phrase = int(hashes[-1][i].view(np.int64))
-                        if phrase not in told:
-                            told.add(phrase)
-                            out[0].append(phrase)
-                            out[1].append(hashes[0][i:i + length].view(np.int64))
-                            out[2].append([int(hashes[k][i].view(np.int64)) for k in range(length - 1)])
-                            out[3].append([int(hashes[length - 2 - k][i + k + 1].view(np.int64)) for k in range(length - 1)])
-                if len(told) > HELD_WORDS:
-                    told.clear()
+            for length, hashes, at in windows(run, *shared.value):
+                if length > len(shared.value[1]) + 1:
+                    break
+                _, first = np.unique(hashes[-1][at], return_index=True)
+                for i in at[first].tolist():
+                    phrase = int(hashes[-1][i].view(np.int64))
+                    if phrase not in told:
+                        told.add(phrase)
+                        out[0].append(phrase)
+                        out[1].append(hashes[0][i:i + length].view(np.int64))
+                        out[2].append([int(hashes[k][i].view(np.int64)) for k in range(length - 1)])
+                        out[3].append([int(hashes[length - 2 - k][i + k + 1].view(np.int64)) for k in range(length - 1)])
+            if len(told) > HELD_WORDS:
+                told.clear()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out[0], pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in out[1:])],
                 names=["phrase", "words", "lefts", "rights"])
