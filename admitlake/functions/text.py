@@ -73,9 +73,7 @@ _TAG = re.compile(r"<!--.*?-->|<[A-Za-z/!?][^<>]*>", re.S)
 def _decode_markup(text: str) -> str:
     value = html.unescape(text)
     if "<" in value and ">" in value:
-        # Text nodes of parsed markup are entity-decoded once more, as an HTML
-        # parser would do.
-        value = html.unescape(_TAG.sub(" ", value))
+        value = _TAG.sub(" ", value)
     return value
 
 

@@ -75,9 +75,7 @@ def new_rows(stored: DataFrame, batch: DataFrame, order: list[str],
 
 def with_p_ids(rows: DataFrame, after: int) -> DataFrame:
     """Assigns ``p_id`` values above ``after``: unique, not dense."""
-    return rows.withColumn("p_id", F.lit(after + 1) + F.monotonically_increasing_id()).select(
-        *APPLICANT_COLUMNS
-    )
+    return rows.withColumn("p_id", F.lit(after + 1) + F.monotonically_increasing_id())
 
 
 def max_p_id(stored: DataFrame) -> int:

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitlake.session import new_job_dir
+from admitlake.session import new_job_dir, ship_package
 
 # Up to this many rows a top-k (``orderBy().limit()``) is cheaper: each task
 # keeps at most k rows and one task merges them.  Beyond it the cut is done by
@@ -109,3 +111,65 @@ def with_running_max(df: DataFrame, order: list, value_col: str, out_col: str,
         .withColumn(out_col, F.greatest(F.max(value_col).over(in_part), F.col("_carry")))
         .drop("_part", "_row", "_carry")
     )
+
+
+# Most numbers that ``with_batches`` sends to the driver, one for each range
+# partition and each fill that a batch may have where the partition starts.
+BATCH_STATES = 1 << 22
+
+
+def _batch_ends(amounts: np.ndarray, size: int, fill: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Where batches end when the first has ``fill`` already: for each batch
+    the starts that reach one more end, and the row of that end."""
+    total = np.cumsum(amounts)
+    which, start, ends = np.arange(len(fill)), -fill, []
+    while len(which):
+        at = np.searchsorted(total, start + size)
+        reached = at < len(total)
+        which, at = which[reached], at[reached]
+        start = total[at]
+        if len(which):
+            ends.append((which, at))
+    return ends
+
+
+def with_batches(df: DataFrame, key: str, amount: str, size: int, out_col: str = "batch_no") -> DataFrame:
+    """(key, amount, ``out_col``): rows with different keys, in ascending order,
+    cut into batches numbered from 1.  A batch ends with the row that brings
+    its amounts to ``size``.
+
+    Where a batch ends depends on where the one before it did.  So every range
+    partition first tells, for each fill from 0 to ``size`` - 1 with which a
+    batch may come in, how many batches end inside and with what fill the last
+    goes on; the driver follows that from partition to partition, and then all
+    partitions number their rows at once.
+    """
+    ship_package(df.sparkSession)
+    rows = df.select(F.col(key).alias("key"), F.col(amount).cast("long").alias("amount"))
+    parts = max(1, min(range_partitions(rows), BATCH_STATES // size))
+    copy = _ranged_copy(rows, [F.col("key")], parts)
+
+    def outcomes(part: pd.DataFrame) -> pd.DataFrame:
+        amounts = part.sort_values("_row")["amount"].to_numpy()
+        ended, fill = np.zeros(size, np.int64), np.arange(size) + amounts.sum()
+        total = np.cumsum(amounts)
+        for which, at in _batch_ends(amounts, size, np.arange(size)):
+            ended[which] += 1
+            fill[which] = total[-1] - total[at]
+        return pd.DataFrame({"_part": part["_part"].iloc[:1], "ended": [ended], "fill": [fill]})
+
+    def number(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("_row")
+        ends = [at[0] for _, at in _batch_ends(part["amount"].to_numpy(), size, part["start"].to_numpy()[:1])]
+        ended = np.searchsorted(np.array(ends, int), np.arange(len(part)))
+        return pd.DataFrame({"key": part["key"], "amount": part["amount"], "batch": part["before"] + ended + 1})
+
+    starts, before, fill = [], 0, 0
+    for row in copy.groupBy("_part").applyInPandas(outcomes, "_part int, ended array<long>, fill array<long>").orderBy(
+            "_part").toLocalIterator():
+        starts.append((row["_part"], before, fill))
+        before, fill = before + row["ended"][fill], row["fill"][fill]
+    entry = df.sparkSession.createDataFrame(starts, "_part int, before long, start long")
+    # One row per range partition: at most 100,000 rows, safe to broadcast.
+    return copy.join(F.broadcast(entry), "_part").groupBy("_part").applyInPandas(
+        number, f"key {df.schema[key].dataType.simpleString()}, amount long, batch long").toDF(key, amount, out_col)

@@ -18,7 +18,7 @@ from admitlake.operators.loading import (
     DEFAULT_SOURCE, advance_marks, max_p_id, new_rows, order_by_result_id, read_marks,
     select_next_batch, summary_rows, upsert_summary, url_estimate, with_p_ids,
 )
-from admitlake.operators.ordering import first_n
+from admitlake.operators.ordering import first_n, with_batches
 from admitlake.plans.store import ApplicantsTable, VersionedTable
 from admitlake.session import job_clock
 
@@ -92,6 +92,39 @@ def ingest_increment(spark: SparkSession, records: DataFrame, table: ApplicantsT
                                  "inserted long, new_rows long, since long, watermark long")
 
 
+def catch_up(spark: SparkSession, records: DataFrame, table: ApplicantsTable, marks: VersionedTable, batch: int = 500,
+             source: str = DEFAULT_SOURCE, now: _dt.datetime | None = None) -> DataFrame:
+    """Takes in every record above the mark, as increments of ``batch``
+    records (and all others with the last one's result id) would, one after
+    another: ``(batch_no, since, watermark, fetched, new_rows)`` of each.
+
+    All cuts between increments are found at once and the rows are inserted in
+    one go: records with one url have one result id, so no increment could
+    have added a url that an earlier one took.  Records without a result id
+    are never taken.  The mark is written after the rows.
+    """
+    columns = "batch_no long, since long, watermark long, fetched long, new_rows long"
+    stored_marks = marks.read()
+    start = read_marks(spark, stored_marks, [source]).first()["last_seen"]
+    backlog = to_applicants(records).where(F.col("result_id") > start)
+    ids = backlog.groupBy("result_id").agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    if ids.isEmpty():
+        return spark.createDataFrame([], columns)
+    cuts = with_batches(ids, "result_id", "records", batch).checkpoint()
+    batch_id = new_batch_id()
+    insert_batch(table, backlog, batch_id, ["landing_id"])
+    added = spark.read.parquet(table.batches()[batch_id]).groupBy("result_id").agg(F.count(F.lit(1)).alias("added"))
+    taken = cuts.join(added, "result_id", "left").groupBy("batch_no").agg(
+        F.max("result_id").alias("watermark"), F.sum("records").alias("fetched"),
+        F.coalesce(F.sum("added"), F.lit(0)).alias("new_rows")).checkpoint()
+    top = taken.agg(F.max("watermark")).first()[0]
+    proposal = spark.createDataFrame([(source, top)], "source string, last_seen long")
+    marks.write(advance_marks(stored_marks, proposal, now or job_clock()))
+    before = taken.select((F.col("batch_no") + 1).alias("batch_no"), F.col("watermark").alias("since"))
+    return taken.join(before, "batch_no", "left").select(
+        "batch_no", F.coalesce("since", F.lit(start)).cast("long").alias("since"), "watermark", "fetched", "new_rows")
+
+
 def refresh_summary(applicants: DataFrame, summary: VersionedTable,
                     now: _dt.datetime | None = None) -> DataFrame:
     """Recomputes the five figures and upserts them as a new summary version."""

@@ -26,19 +26,19 @@ from admitlake.streaming.ingest import LANDED_RECORD
 DEFAULT_MARK_SOURCES = ["results_feed", "backfill_feed", "manual_upload", "unseen_feed"]
 
 
-def _records(spark, d):
+def landed_records(spark: SparkSession, d: str) -> DataFrame:
     return spread_rows(read_table(spark, d, "result_records"))
 
 
-def _warehouse(spark: SparkSession, d: str, job: str):
+def warehouse(spark: SparkSession, d: str, job: str, origin: str | None = None):
     root = new_job_dir(spark, job)
-    table = ApplicantsTable(spark, f"{root}/applicants", base_path=table_path(d, "applicants"))
+    table = ApplicantsTable(spark, f"{root}/applicants", base_path=table_path(d, "applicants"), origin=origin)
     marks = VersionedTable(spark, f"{root}/ingest_marks", INGEST_MARKS, base_path=table_path(d, "ingest_marks"))
     summary = VersionedTable(spark, f"{root}/analysis_summary", ANALYSIS_SUMMARY)
     return root, table, marks, summary
 
 
-def _vocab(spark, d, name):
+def name_list(spark: SparkSession, d: str, name: str) -> DataFrame:
     return names.vocabulary_names(vocabulary.scan_vocabulary(read_table(spark, d, name)))
 
 
@@ -50,7 +50,7 @@ def validate_records(spark: SparkSession, d: str) -> DataFrame:
     quarantine folder of the run.  Returns ``(landing_id, ok, problems)`` for
     every record."""
     root = new_job_dir(spark, "validate_records")
-    flagged = conform.flag_records(_records(spark, d))
+    flagged = conform.flag_records(landed_records(spark, d))
     flagged.where(~F.col("ok")).write.mode("errorifexists").parquet(f"{root}/quarantine")
     return flagged.select("landing_id", "ok", "problems")
 
@@ -61,8 +61,8 @@ def clean_records(spark: SparkSession, d: str) -> DataFrame:
     """Cleans every landed record and writes the clean records as JSON Lines
     in landing order; returns the clean rows."""
     root = new_job_dir(spark, "clean_records")
-    # Numbered on the raw rows, then cleaned: the cleaning runs once per record.
-    numbered = with_sequence(read_table(spark, d, "result_records"), ["landing_id"])
+    # Numbered and put in order on the raw rows, then cleaned: the cleaning runs once per record.
+    numbered = with_sequence(read_table(spark, d, "result_records"), ["landing_id"]).repartitionByRange("seq")
     cleaned = cleaning.clean_records(numbered, keep=("seq",))
     written = json_records.write_json_records(cleaned, f"{root}/clean", None)
     return written.drop("seq")
@@ -70,7 +70,7 @@ def clean_records(spark: SparkSession, d: str) -> DataFrame:
 
 def write_json_records(spark: SparkSession, d: str) -> DataFrame:
     root = new_job_dir(spark, "write_json_records")
-    back = json_records.write_json_records(_records(spark, d), f"{root}/records", ["landing_id"])
+    back = json_records.write_json_records(landed_records(spark, d), f"{root}/records", ["landing_id"])
     return back.select("seq", "landing_id", "source_file", "url", "comments")
 
 
@@ -80,7 +80,7 @@ def stage_dataset(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, d: str) -> DataFrame:
-    return staging.profile_dataset(_records(spark, d))
+    return staging.profile_dataset(landed_records(spark, d))
 
 
 def scan_vocabulary(spark: SparkSession, d: str) -> DataFrame:
@@ -110,7 +110,7 @@ def crawl_to_records(spark: SparkSession, d: str, max_entries: int = extraction.
 def ingest_pages(spark: SparkSession, d: str, max_entries: int = 1000) -> DataFrame:
     """Pull job: the first ``max_entries`` crawled entries are conformed and
     the new ones added to the applicants table, unstandardized."""
-    root, table, _, _ = _warehouse(spark, d, "ingest_pages")
+    root, table, _, _ = warehouse(spark, d, "ingest_pages")
     crawled = crawl_to_records(spark, d, max_entries, out_dir=root)
     conformed = conform.to_applicants(crawled, keep=("seq",)).checkpoint()
     if conformed.limit(1).count() > 0:
@@ -121,27 +121,27 @@ def ingest_pages(spark: SparkSession, d: str, max_entries: int = 1000) -> DataFr
 # Loading and marks.
 
 def insert_new_rows(spark: SparkSession, d: str) -> DataFrame:
-    _, table, _, _ = _warehouse(spark, d, "insert_new_rows")
-    batch = conform.to_applicants(_records(spark, d))
+    _, table, _, _ = warehouse(spark, d, "insert_new_rows")
+    batch = conform.to_applicants(landed_records(spark, d))
     load_jobs.insert_batch(table, batch, load_jobs.new_batch_id(), ["landing_id"])
     return table.read()
 
 
 def bulk_load(spark: SparkSession, d: str, limit: int | None = None) -> DataFrame:
     """Loads the landed records; without any the table is created empty."""
-    _, table, marks, _ = _warehouse(spark, d, "bulk_load")
+    _, table, marks, _ = warehouse(spark, d, "bulk_load")
     landed = path_exists(spark, table_path(d, "result_records"))
-    records = _records(spark, d) if landed else spark.createDataFrame([], LANDED_RECORD)
+    records = landed_records(spark, d) if landed else spark.createDataFrame([], LANDED_RECORD)
     return load_jobs.bulk_load(spark, records, table, marks, limit=limit)
 
 
 def advance_watermarks(spark: SparkSession, d: str) -> DataFrame:
     """Proposes each landed file's highest result id for ``results_feed`` and
     writes the advanced marks as a new version."""
-    _, _, marks, _ = _warehouse(spark, d, "advance_watermarks")
+    _, _, marks, _ = warehouse(spark, d, "advance_watermarks")
     rid = conform.result_id_from_url(F.col("url"))
     proposals = (
-        _records(spark, d).groupBy("source_file").agg(F.max(rid).alias("last_seen"))
+        landed_records(spark, d).groupBy("source_file").agg(F.max(rid).alias("last_seen"))
         .where(F.col("last_seen").isNotNull())
         .select(F.lit(DEFAULT_SOURCE).alias("source"), "last_seen")
     )
@@ -154,22 +154,22 @@ def read_watermark(spark: SparkSession, d: str, sources: list[str] = DEFAULT_MAR
 
 
 def select_next_batch(spark: SparkSession, d: str, since: int = 0, batch: int = 500) -> DataFrame:
-    conformed = conform.to_applicants(_records(spark, d))
+    conformed = conform.to_applicants(landed_records(spark, d))
     return loading.select_next_batch(conformed, since, batch).select("seq", "landing_id", "result_id")
 
 
 def ingest_increment(spark: SparkSession, d: str, since: int | None = None, batch: int = 500) -> DataFrame:
-    _, table, marks, _ = _warehouse(spark, d, "ingest_increment")
-    return load_jobs.ingest_increment(spark, _records(spark, d), table, marks, since=since, batch=batch)
+    _, table, marks, _ = warehouse(spark, d, "ingest_increment")
+    return load_jobs.ingest_increment(spark, landed_records(spark, d), table, marks, since=since, batch=batch)
 
 
 def refresh_summary(spark: SparkSession, d: str) -> DataFrame:
-    _, _, _, summary = _warehouse(spark, d, "refresh_summary")
+    _, _, _, summary = warehouse(spark, d, "refresh_summary")
     return load_jobs.refresh_summary(read_table(spark, d, "applicants"), summary)
 
 
 def read_summary(spark: SparkSession, d: str) -> DataFrame:
-    _, _, _, summary = _warehouse(spark, d, "read_summary")
+    _, _, _, summary = warehouse(spark, d, "read_summary")
     load_jobs.refresh_summary(read_table(spark, d, "applicants"), summary)
     return loading.summary_map(summary.read())
 
@@ -181,7 +181,7 @@ def standardize_records(spark: SparkSession, d: str) -> DataFrame:
     per distinct text) and writes the standardized records as JSON Lines."""
     root = new_job_dir(spark, "standardize_records")
     out = inference.standardize_records(
-        _records(spark, d), _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
+        landed_records(spark, d), name_list(spark, d, "program_names"), name_list(spark, d, "university_names"),
         replies=read_table(spark, d, "model_replies"),
     )
     renamed = (out.withColumnRenamed("llm_generated_program", "llm-generated-program")
@@ -199,12 +199,12 @@ def standardize_records(spark: SparkSession, d: str) -> DataFrame:
 def refresh_applicants_from_records(spark: SparkSession, d: str) -> DataFrame:
     """Clean, standardize, conform and load the landed records; every stage
     writes its output, and stored rows stay unchanged."""
-    root, table, _, _ = _warehouse(spark, d, "refresh_applicants")
-    cleaned = cleaning.clean_records(_records(spark, d))
+    root, table, _, _ = warehouse(spark, d, "refresh_applicants")
+    cleaned = cleaning.clean_records(landed_records(spark, d))
     cleaned.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/clean")
     clean_back = spark.read.schema(cleaned.schema).json(f"{root}/clean")
     standardized = inference.standardize_records(
-        clean_back, _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
+        clean_back, name_list(spark, d, "program_names"), name_list(spark, d, "university_names"),
         replies=read_table(spark, d, "model_replies"),
     )
     standardized.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/standardized")
@@ -217,12 +217,12 @@ def refresh_applicants_from_records(spark: SparkSession, d: str) -> DataFrame:
 # Reports.
 
 def duplicate_url_report(spark: SparkSession, d: str) -> DataFrame:
-    return quality.duplicate_url_report(_records(spark, d))
+    return quality.duplicate_url_report(landed_records(spark, d))
 
 
 def late_rows_report(spark: SparkSession, d: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     start = loading.read_marks(spark, read_table(spark, d, "ingest_marks"), [source]).first()["last_seen"]
-    return quality.late_rows_report(_records(spark, d), int(start))
+    return quality.late_rows_report(landed_records(spark, d), int(start))
 
 
 def standardize_with_live_model(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
@@ -231,7 +231,7 @@ def standardize_with_live_model(spark: SparkSession, d: str, model_path: str | N
     answered, and names are split from the texts by rule."""
     unanswered = spark.createDataFrame([], "input_text string, reply string, reply_id long")
     out = inference.standardize_records(
-        _records(spark, d), _vocab(spark, d, "program_names"), _vocab(spark, d, "university_names"),
+        landed_records(spark, d), name_list(spark, d, "program_names"), name_list(spark, d, "university_names"),
         replies=None if model_path else unanswered,
         model=local_model_factory(model_path) if model_path else None,
     )

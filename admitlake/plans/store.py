@@ -1,7 +1,8 @@
 """Parquet-backed tables for the load jobs.
 
 ``ApplicantsTable`` is append-only: optional read-only base files (an
-existing table) plus one folder per appended batch, ``data/batch=<id>.<attempt>``.
+existing table) plus one folder per appended batch, ``data/batch=<id>.<attempt>``,
+and parts rewritten to merge small batches or to fill in values.
 Only committed folders (``_SUCCESS`` present) belong to the table, so a batch
 whose write was cut off is simply written again as a new attempt, and a batch
 that did commit is never written twice.
@@ -24,50 +25,67 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.schemas import APPLICANT_COLUMNS, APPLICANTS
-from admitlake.sources.tables import list_dir, path_exists
+from admitlake.sources.tables import folder_bytes, list_dir, path_exists
 
 
 def _attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
+BASE = "base"
+# Stored batches below this size are worth merging.
+SMALL_BATCH_BYTES = 64 << 20
+
+
 class ApplicantsTable:
-    def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
+    """``origin`` names a text column that batches carry beside the applicant
+    columns; ``read(with_origin=True)`` gives it back, NULL for base rows."""
+
+    def __init__(self, spark: SparkSession, root: str, base_path: str | None = None, origin: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.data = f"{self.root}/data"
+        self.columns = [*APPLICANT_COLUMNS, *([origin] if origin else [])]
+        self.schema = T.StructType([*APPLICANTS.fields, *([T.StructField(origin, T.StringType())] if origin else [])])
 
     def create_if_absent(self) -> None:
         """Creates the table (an empty, typed batch) when it has no batch yet."""
         if not self.batches():
-            self.append(self.spark.createDataFrame([], APPLICANTS), "created")
+            self.append(self.spark.createDataFrame([], self.schema), "created")
+
+    def _committed(self, kind: str) -> dict[str, str]:
+        """Folders of one kind whose write finished: name -> path."""
+        return {name[len(kind) + 1:]: f"{self.data}/{name}" for name in list_dir(self.spark, self.data)
+                if name.startswith(f"{kind}=") and path_exists(self.spark, f"{self.data}/{name}/_SUCCESS")}
 
     def batches(self) -> dict[str, str]:
         """Committed batches: batch id -> folder.  A folder whose write did not
         finish (no ``_SUCCESS``) is not part of the table."""
         out = {}
-        for name in list_dir(self.spark, self.data):
-            if name.startswith("batch=") and path_exists(self.spark, f"{self.data}/{name}/_SUCCESS"):
-                batch_id = name[len("batch="):].rsplit(".", 1)[0]
-                out.setdefault(batch_id, f"{self.data}/{name}")
+        for name, path in self._committed("batch").items():
+            out.setdefault(name.rsplit(".", 1)[0], path)
         return out
 
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
-        """The whole table: base rows plus every committed batch, optionally
-        leaving one batch out."""
-        parts = []
+    def parts(self) -> dict[str, str]:
+        """The folders that make up the table now: the base files, batches and
+        rewritten parts, without those that a rewritten part stands for."""
+        parts = {f"batch={b}": path for b, path in sorted(self.batches().items())}
         if self.base_path is not None and path_exists(self.spark, self.base_path):
-            parts.append(self.spark.read.parquet(self.base_path).select(*APPLICANT_COLUMNS))
-        paths = [p for b, p in sorted(self.batches().items()) if b != exclude_batch]
-        if paths:
-            parts.append(self.spark.read.schema(APPLICANTS).parquet(*paths).select(*APPLICANT_COLUMNS))
-        if not parts:
-            return self.spark.createDataFrame([], APPLICANTS)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            parts[BASE] = self.base_path
+        rewritten = self._committed("rewrite")
+        if rewritten:
+            parts |= {f"rewrite={name}": path for name, path in rewritten.items()}
+            for row in self.spark.read.parquet(*(f"{self.data}/replaces={name}" for name in rewritten)).collect():
+                parts.pop(row["part"], None)
+        return parts
+
+    def read(self, exclude_batch: str | None = None, parts: list[str] | None = None, with_origin: bool = False) -> DataFrame:
+        """The whole table, or some of its parts, optionally leaving one batch out."""
+        paths = [path for name, path in self.parts().items()
+                 if name != f"batch={exclude_batch}" and (parts is None or name in parts)]
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return rows.select(*(self.columns if with_origin else APPLICANT_COLUMNS))
 
     def append(self, rows: DataFrame, batch_id: str) -> str:
         """Writes ``rows`` as batch ``batch_id`` unless that batch is already
@@ -77,9 +95,32 @@ class ApplicantsTable:
         if done is not None:
             return done
         path = f"{self.data}/batch={batch_id}.{_attempt()}"
-        rows.select(*APPLICANT_COLUMNS).write.mode("errorifexists").parquet(path)
+        rows.select(*self.columns).write.mode("errorifexists").parquet(path)
         return path
 
+    def rewrite(self, parts: list[str], rows: DataFrame) -> None:
+        """Puts ``rows`` (``columns``) in the place of some parts.
+
+        What they replace is written first, so the change takes effect for
+        readers in the moment in which the rows are committed; a rewrite that
+        is cut off changes nothing.  The old folders stay as they are.
+        """
+        name = _attempt()
+        self.spark.createDataFrame([(p,) for p in parts], "part string").coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.data}/replaces={name}")
+        rows.select(*self.columns).write.mode("errorifexists").parquet(f"{self.data}/rewrite={name}")
+
+    def merge_small_batches(self, below_bytes: int = SMALL_BATCH_BYTES) -> int:
+        """Rewrites all parts below a size, the base files excepted, as one
+        part; returns how many there were.  One small part stays as it is."""
+        sizes = {name: folder_bytes(self.spark, path) for name, path in self.parts().items() if name != BASE}
+        small = sorted(name for name, size in sizes.items() if size < below_bytes)
+        if len(small) < 2:
+            return 0
+        files = 1 + sum(sizes[name] for name in small) // below_bytes
+        self.rewrite(small, self.read(parts=small, with_origin=True).coalesce(files))
+        return len(small)
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
