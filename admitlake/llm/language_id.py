@@ -8,6 +8,7 @@ letters, so a text of any length costs one table lookup per byte.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -145,8 +146,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fits the machines on about ``sample_docs`` of the labelled texts, the
     same number of each language; None without any.
 
-    The sample bounds what reaches the driver: a few kilobytes of feature
-    counts per text.  Rows without text, letters or language are left out.
+    The sample bounds what the one task that fits them holds: a few kilobytes
+    of feature counts per text.  Rows without text, letters or language are left out.
     """
     ship_package(labelled.sparkSession)
     known = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).where(
@@ -163,15 +164,21 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 "feature": pa.array([k.astype("<u2").tobytes() for k, _ in rows], pa.binary()),
                 "times": pa.array([n.astype("<f4").tobytes() for _, n in rows], pa.binary())})
 
+    def fit(batches: Batches) -> Batches:
+        rows = sorted(((lang, f, t) for batch in batches for lang, f, t in zip(
+            *(batch.column(c).to_pylist() for c in ("lang", "feature", "times")), strict=True)))
+        x = np.zeros((len(rows), 1 << FEATURE_BITS), np.float32)
+        for i, (_, feature, times) in enumerate(rows):
+            x[i, np.frombuffer(feature, "<u2")] = np.frombuffer(times, "<f4")
+        x[:, 0] = 0
+        x /= np.maximum(x.sum(1, keepdims=True), 1)
+        model = _fit(x, np.array([lang for lang, _, _ in rows], object), sorted(per_language))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
     sample = known.sampleBy("lang", {lang: min(1.0, each / n) for lang, n in per_language.items()}, seed=7)
-    rows = sample.mapInArrow(measure, "lang string, feature binary, times binary").collect()
-    langs = np.array([r["lang"] for r in rows], object)
-    x = np.zeros((len(rows), 1 << FEATURE_BITS), np.float32)
-    for i, r in enumerate(rows):
-        x[i, np.frombuffer(r["feature"], "<u2")] = np.frombuffer(r["times"], "<f4")
-    x[:, 0] = 0
-    x /= np.maximum(x.sum(1, keepdims=True), 1)
-    return _fit(x, langs, sorted(per_language))
+    measured = sample.mapInArrow(measure, "lang string, feature binary, times binary")
+    # One executor task fits the machines on the bounded sample; only the finished model reaches the driver.
+    return pickle.loads(measured.repartition(1).mapInArrow(fit, "model binary").first()["model"])
 
 
 def _fit(x: np.ndarray, langs: np.ndarray, languages: list[str]) -> LanguageModel:

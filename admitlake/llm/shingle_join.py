@@ -37,6 +37,7 @@ PART_POINTS = 2000
 FANOUT = 16
 # Counts are kept in two bytes; this one stands for itself and all above.
 MANY = 65535
+LARGE_SET = 8192
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, BANDS * BAND_ROWS).astype(np.uint64) | np.uint64(1)
 
@@ -82,7 +83,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 out["digest"].append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
                 out["bands"].append(_band_keys(s) if len(s) else None)
                 out["counts"].append(np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).clip(max=MANY).astype("<u2").tobytes())
-                out["members"].append(np.sort((s >> np.uint64(32)).astype("<u4")).tobytes())
+                out["members"].append(packed_members(s))
             yield keep_columns(batch, ["id"], {c: pa.array(v, t) for (c, v), t in zip(
                 out.items(), [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()], strict=True)})
 
@@ -133,24 +134,47 @@ def connected(links: DataFrame) -> DataFrame:
     """(node, label) for the nodes of (a, b): equal labels where links lead
     from one to the other.
 
-    In every round each node moves to its least neighbour and the links move
-    with their ends, so the graph shrinks to nothing in a few rounds.  A hub
-    with very many links is only ever a minimum, taken before the shuffle.
+    In every round each node moves to the first of its neighbours and itself,
+    in an order that a hash makes anew for the round, and the links move with
+    their ends.  No order of the numbers can make a long chain shrink by one
+    link at a time: it loses about half of its nodes a round.  A hub with very
+    many links is only ever a minimum, taken before the shuffle.
     """
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = None
+    edges = materialize(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    labels, turn = None, 0
     while not edges.isEmpty():
-        moves = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("to")), "moves")
+        place = lambda node: F.xxhash64(node, F.lit(turn))
+        first = edges.groupBy(F.col("a").alias("node")).agg(F.min_by("b", place("b")).alias("near"))
+        moves = materialize(first.select("node", F.when(place("near") < place("node"), F.col("near")).otherwise(
+            F.col("node")).alias("to")), "moves")
         start = moves.select(F.col("node").alias("a"), F.col("to").alias("a2"))
         end = moves.select(F.col("node").alias("b"), F.col("to").alias("b2"))
-        labels = moves.withColumnRenamed("to", "label") if labels is None else labels.join(
-            moves.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("to", "label").alias("label"))
-        labels = materialize(labels, "labels")
+        labels = materialize(moves.withColumnRenamed("to", "label") if labels is None else labels.join(
+            moves.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("to", "label").alias("label")), "labels")
         edges = materialize(edges.join(start, "a").join(end, "b").where("a2 != b2").select(
             F.col("a2").alias("a"), F.col("b2").alias("b")).distinct(), "links")
+        turn += 1
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
+def packed_members(shingles: np.ndarray) -> bytes:
+    """A set's hashes: their upper halves, where these tell all apart as well
+    as whole ones do, and whole ones for large sets."""
+    if len(shingles) > LARGE_SET:
+        return shingles.tobytes()
+    return (shingles >> np.uint64(32)).astype("<u4").tobytes()
+
+
+def common_members(x: bytes, n: int, y: bytes, m: int) -> int:
+    """How many hashes two packed sets of n and m have in common."""
+    a, b = (np.frombuffer(c, "<u8" if len(c) == 8 * size else "<u4") for c, size in ((x, n), (y, m)))
+    if a.dtype != b.dtype:  # one of them just above the limit
+        a, b = (c if c.itemsize == 4 else (c >> np.uint64(32)).astype("<u4") for c in (a, b))
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return int((both[1:] == both[:-1]).sum())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap enough."""
 
@@ -158,9 +182,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y, n, m in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "n", "m")), strict=True):
-                both = np.concatenate([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
+                common = common_members(x, n, y, m)
                 keep.append(100 * common >= percent * (n + m - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
