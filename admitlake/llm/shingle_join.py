@@ -135,15 +135,16 @@ def connected(links: DataFrame) -> DataFrame:
     from one to the other.
 
     In every round each node moves to the first of its neighbours and itself,
-    in an order that a hash makes anew for the round, and the links move with
-    their ends.  No order of the numbers can make a long chain shrink by one
-    link at a time: it loses about half of its nodes a round.  A hub with very
-    many links is only ever a minimum, taken before the shuffle.
+    and the links move with their ends.  The first round goes by number, which
+    brings groups around their least node together at once.  Later ones go by
+    a hash, new for each round, so that a long chain loses about half of its
+    nodes a round, however it is numbered.  A hub with very many links is only
+    ever a minimum, taken before the shuffle.
     """
     edges = materialize(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
     labels, turn = None, 0
     while not edges.isEmpty():
-        place = lambda node: F.xxhash64(node, F.lit(turn))
+        place = lambda node: F.xxhash64(node, F.lit(turn)) if turn else F.col(node)
         first = edges.groupBy(F.col("a").alias("node")).agg(F.min_by("b", place("b")).alias("near"))
         moves = materialize(first.select("node", F.when(place("near") < place("node"), F.col("near")).otherwise(
             F.col("node")).alias("to")), "moves")
