@@ -116,15 +116,17 @@ def compare_block(rows: pd.DataFrame, top: int) -> Iterator[tuple[str, str, str,
 
     ``rows`` has a row without term for every source, with its number of terms
     ``n``, and the counts ``n`` of its terms, with ``all_n`` for the language.
+    Of the ``block_terms`` terms, those that no source of the tile has are
+    missing in the rows, but count as 0.
     """
     heads = rows[rows["term"].isna()].sort_values("source")
     cells = rows[rows["term"].notna()]
     kept_terms, all_total = int(heads["kept_terms"].iloc[0]), int(heads["all_n"].iloc[0])
     sources, totals, tiles = heads["source"].tolist(), heads["n"].tolist(), heads["tile"].to_numpy()
     terms = cells.drop_duplicates("term").sort_values(["all_n", "term"], ascending=[False, True])
-    size = 1 << max(len(terms) - 1, 0).bit_length()
-    counts = np.zeros((len(sources), size), np.int64)
-    counts[:, len(terms):] = -1  # fills the tree up; worth nothing
+    block_terms = int(heads["block_terms"].iloc[0])
+    counts = np.zeros((len(sources), 1 << max(block_terms - 1, 0).bit_length()), np.int64)
+    counts[:, block_terms:] = -1  # fills the tree up; worth nothing
     row_of, column_of = ({name: i for i, name in enumerate(names)} for names in (sources, terms["term"]))
     counts[cells["source"].map(row_of).astype(int), cells["term"].map(column_of).astype(int)] = cells["n"]
     roots, levels, leaves = shared_trees(counts)
@@ -135,7 +137,7 @@ def compare_block(rows: pd.DataFrame, top: int) -> Iterator[tuple[str, str, str,
         for b in range(a + 1, len(sources)):
             if one_tile or tiles[a] != tiles[b]:
                 price = lambda x, y: np.where(leaves[x] < 0, 0, gap(p[a][x], np.maximum(p[b][y], 1)))
-                value = tree_distance(roots[a], roots[b], levels, price) if len(terms) else 0
+                value = tree_distance(roots[a], roots[b], levels, price)
                 yield sources[a], "pair", sources[b], value
                 yield sources[b], "pair", sources[a], value
     if one_tile and len(terms):
@@ -179,12 +181,16 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
         F.greatest(F.ceil(F.col("kept_terms") / BLOCK_TERMS), F.lit(1)).alias("blocks"),
         F.ceil(F.col("sources") / TILE_SOURCES).alias("tiles")), "divergence_languages")
     tile = F.pmod(F.xxhash64("source"), F.col("tiles"))
-    columns = ["lang", "source", "term", "n", "all_n", "kept_terms", "block", "tile", "tiles"]
+    columns = ["lang", "source", "term", "n", "all_n", "kept_terms", "block", "tile", "tiles", "block_terms"]
+    block = F.pmod(F.xxhash64("term"), F.col("blocks"))
+    sizes = counts.select("lang", "term").distinct().join(langs, "lang").groupBy("lang", block.alias("block")).agg(
+        F.count("*").alias("block_terms"))
     heads = groups.join(langs, "lang").select(
         "lang", "source", F.lit(None).cast("string").alias("term"), F.coalesce("n", F.lit(0)).alias("n"), F.col("total").alias("all_n"),
-        "kept_terms", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), tile.alias("tile"), "tiles")
+        "kept_terms", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), tile.alias("tile"), "tiles").join(
+        sizes, ["lang", "block"], "left").withColumn("block_terms", F.coalesce("block_terms", F.lit(0))).select(*columns)
     cells = counts.join(langs, "lang").withColumns(
-        {"block": F.pmod(F.xxhash64("term"), F.col("blocks")), "tile": tile}).select(*columns)
+        {"block": block, "tile": tile, "block_terms": F.lit(0)}).select(*columns)
     # Every two tiles of sources meet in one task for each block.
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     dealt = heads.union(cells).withColumn("other", others).withColumns(

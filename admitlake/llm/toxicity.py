@@ -202,7 +202,11 @@ def _count_entries(sample: DataFrame) -> list[list[Counter]]:
 
 
 def _harmless_phrases(sample: DataFrame, lexicon: Lexicon, usual: float) -> list[str]:
-    """Entries with a neighbour that toxic texts hold no more often than others."""
+    """Entries with a neighbour that toxic texts hold no more often than others.
+
+    Only entries of the list can be in them: a word that is harmless in most
+    texts that hold it never gets into the list.
+    """
 
     def phrases(batches: Batches) -> Batches:
         automaton = lexicon.automaton()
