@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from admitlake.functions.urls import RESULT_ID_SQL
 from admitlake.operators.analytics import SUMMARY_METRICS, summary_metrics
 from admitlake.operators.ordering import first_n, with_sequence
-from admitlake.schemas import APPLICANT_COLUMNS, INGEST_MARKS
+from admitlake.schemas import APPLICANT_COLUMNS
 
 DEFAULT_SOURCE = "results_feed"
 # Batches with at most this many distinct urls are broadcast to the stored
@@ -138,10 +138,6 @@ def read_marks(spark: SparkSession, stored: DataFrame, sources: list[str]) -> Da
     )
 
 
-def empty_marks(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], INGEST_MARKS)
-
-
 def summary_rows(applicants: DataFrame, now: _dt.datetime) -> DataFrame:
     """The five summary figures as ``(metric, value, updated_at)`` rows."""
     wide = summary_metrics(applicants)

@@ -17,12 +17,6 @@ RECORD_FIELDS = TEXT_FIELDS + SCORE_FIELDS
 # A landed record: every field is text, as the scraper wrote it.
 RAW_RECORD_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 
-# A record as extracted from a page: scores already numbers.
-RAW_RECORD = T.StructType(
-    [T.StructField(f, T.StringType()) for f in TEXT_FIELDS]
-    + [T.StructField(f, T.DoubleType()) for f in SCORE_FIELDS]
-)
-
 APPLICANT_COLUMNS = [
     "p_id", "result_id", "program", "comments", "date_added", "url", "status", "term",
     "us_or_international", "gpa", "gre", "gre_v", "gre_aw", "degree",
@@ -59,9 +53,3 @@ ANALYSIS_SUMMARY = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
-
-TASK_PAYLOAD = T.StructType([
-    T.StructField("since", T.LongType()),
-    T.StructField("batch", T.IntegerType()),
-    T.StructField("source_file", T.StringType()),
-])
