@@ -85,7 +85,7 @@ def ingest_increment(spark: SparkSession, records: DataFrame, table: ApplicantsT
         return spark.createDataFrame([(0, 0, since, since)],
                                      "inserted long, new_rows long, since long, watermark long")
     added = insert_batch(table, picked.drop("seq"), new_batch_id(), ["landing_id"], distinct_urls=stats["urls"])
-    top = int(stats["top"])
+    top = int(stats["top"] or 0)  # records without a result id count as 0
     proposal = spark.createDataFrame([(source, top)], "source string, last_seen long")
     marks.write(advance_marks(stored_marks, proposal, now or job_clock()))
     return spark.createDataFrame([(int(stats["n"]), added, since, top)],
