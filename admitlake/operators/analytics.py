@@ -206,6 +206,34 @@ def acceptance_by_term(applicants: DataFrame) -> DataFrame:
     )
 
 
+# Scores that cohorts are compared by, with their valid range; a gre score is
+# the sum of two sections.
+COHORT_SCORES = {"gpa": (0, 4), "gre": (260, 340)}
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def score_ranges(applicants: DataFrame) -> DataFrame:
+    """Quartiles of gpa and gre by university, program and status, with
+    subtotals over all programs (``program`` NULL) and over everything
+    (``university`` NULL too).
+
+    A quartile is the smallest score that at least that share of the scores do
+    not exceed.  Tasks keep a count for each different score of a group.
+    """
+    names = {"university": "llm_generated_university", "program": "llm_generated_program", "status": "status"}
+    rows = applicants.select(
+        *(F.col(c).alias(name) for name, c in names.items()),
+        *(F.when(F.col(c).between(*bounds), F.col(c)).alias(c) for c, bounds in COHORT_SCORES.items()),
+    ).where(" AND ".join(f"{name} <> ''" for name in names))
+    quartiles = [F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {c})").alias(f"{c}_{name}")
+                 for c in COHORT_SCORES for name, share in QUARTILES.items()]
+    sizes = [F.count(c).alias(f"{c}_n") for c in COHORT_SCORES]
+    u, p, s = (F.col(name) for name in names)
+    return rows.groupingSets([[u, p, s], [u, s], [s]], u, p, s).agg(
+        F.count(F.lit(1)).alias("applicants"), *sizes, *quartiles).select(
+        *names, "applicants", *(f"{c}_{x}" for c in COHORT_SCORES for x in ["n", *QUARTILES]))
+
+
 REPORT_COLUMNS = [
     "total_entries", "q1_fall_2026_count", "q2_pct_international", "q3_avg_gpa", "q3_avg_gre", "q3_avg_gre_v",
     "q3_avg_gre_aw", "q4_avg_gpa_american_fall2026", "q5_pct_accepted_fall2026", "q6_avg_gpa_accepted_fall2026",
@@ -385,3 +413,13 @@ SUMMARY_METRICS_SQL = (
     + _sql_mean("gpa", "gpa BETWEEN 0 AND 4", 3) + " AS avg_gpa, "
     + _sql_pct("count(*) FILTER (WHERE status = 'Accepted')", "count(*)", 2) + " AS pct_accepted FROM applicants"
 )
+
+SCORE_RANGES_SQL = (
+    "SELECT llm_generated_university AS university, llm_generated_program AS program, status, count(*) AS applicants, "
+    + ", ".join(
+        f"count(*) FILTER ({c} BETWEEN {low} AND {high}), "
+        + ", ".join(f"quantile_disc({c}, {share}) FILTER ({c} BETWEEN {low} AND {high})" for share in QUARTILES.values())
+        for c, (low, high) in COHORT_SCORES.items())
+    + " FROM applicants WHERE llm_generated_university <> '' AND llm_generated_program <> '' AND status <> '' "
+    "GROUP BY GROUPING SETS ((llm_generated_university, llm_generated_program, status), (llm_generated_university, status), (status))"
+)

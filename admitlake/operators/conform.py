@@ -9,6 +9,7 @@ from admitlake.functions.dates import listing_date_sql, parse_listing_date
 from admitlake.functions.numbers import parse_score
 from admitlake.functions.text import SQL_WHITE_SPACE, empty_to_null, strip_ws
 from admitlake.functions.urls import RESULT_ID_SQL, result_id_from_url
+from admitlake.operators.extraction import status_of
 from admitlake.schemas import SCORE_FIELDS
 
 
@@ -76,6 +77,42 @@ def to_applicants(records: DataFrame, keep: tuple[str, ...] = ("landing_id",)) -
     )
 
 
+# Records of the older export: keys of their own and labelled values.
+OLDER_RECORD = (
+    "seq long, program string, comments string, date_added string, url string, status string, term string, "
+    "`US/International` string, Degree string, GPA string"
+)
+
+
+def older_to_applicants(records: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Conforms records of the older export to the applicants columns, with the
+    standardized names that they carry.
+
+    The status is named by its keywords (``Wait listed on 1 Mar`` is
+    ``Waitlisted``); the labels ``Added on`` and ``GPA`` in front of values go.
+    There are no gre scores.  ``""`` becomes NULL everywhere.
+    """
+    text = lambda name: empty_to_null(F.col(name))
+    unlabelled = lambda name, label: F.regexp_replace(strip_ws(F.col(name)), f"^{label}", "")
+    none = F.lit(None).cast("double")
+    return records.select(
+        *keep,
+        result_id_from_url(F.col("url")).alias("result_id"),
+        text("program").alias("program"),
+        text("comments").alias("comments"),
+        parse_listing_date(unlabelled("date_added", "Added on")).alias("date_added"),
+        text("url").alias("url"),
+        empty_to_null(status_of(F.col("status"))).alias("status"),
+        text("term").alias("term"),
+        text("US/International").alias("us_or_international"),
+        parse_score(unlabelled("GPA", "GPA")).alias("gpa"),
+        none.alias("gre"), none.alias("gre_v"), none.alias("gre_aw"),
+        text("Degree").alias("degree"),
+        text("llm_generated_program").alias("llm_generated_program"),
+        text("llm_generated_university").alias("llm_generated_university"),
+    )
+
+
 def record_problems() -> Column:
     """Sorted names of the fields of a landed record that cannot be typed for
     loading: ``url`` when no result number can be derived; ``date_added`` and

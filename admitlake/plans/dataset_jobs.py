@@ -101,6 +101,10 @@ def acceptance_by_term(spark: SparkSession, d: str) -> DataFrame:
     return analytics.acceptance_by_term(_applicants(spark, d))
 
 
+def score_ranges(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.score_ranges(_applicants(spark, d))
+
+
 def analysis_report(spark: SparkSession, d: str) -> DataFrame:
     return analytics.analysis_report(_applicants(spark, d))
 
