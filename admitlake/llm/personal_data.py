@@ -2,7 +2,8 @@
 
 A regular expression per kind proposes spans, a validator confirms them
 (Luhn for card numbers, mod 97 for bank accounts, value ranges and digit
-counts for addresses and phones), and words near a span raise its score.
+counts for addresses and phones), and words near a span raise its score, which
+decides about phone numbers without a country code and dates of birth.
 
 The expressions match what their plain forms would, but every run of
 characters is entered only at its start (or where the last match ended) and
@@ -35,10 +36,22 @@ KINDS = [
     ("secret", r"(?i)token|secret|password|api[_-]?key",
      r"""(?i)(?:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?[A-Za-z0-9_+/=-]{16,}+""",
      0.8, "key|login|auth|access"),
+    ("access_key", r"A[KS]IA[0-9A-Z]{16}",
+     r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])",
+     0.8, "key|login|auth|access"),
+    ("local_phone", r"[0-9]{3}[.-][0-9]{4}",
+     r"(?<![0-9+(./-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9]|[.-][0-9])",
+     0.45, "phone|call|tel|mobile|fax|handy|llam|appel"),
+    ("birth_date", r"[./-][0-9]{1,2}[./-][0-9]{4}",
+     r"(?<![0-9./-])[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{4}(?![0-9]|[./-][0-9])",
+     0.45, r"born|birth|dob|gebor|geb\.|naci|n[ée]e? le|naissance"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 NEAR_CHARS = 40
 NEAR_BONUS = 0.1
+# Spans below this score don't count: what could as well be a part number or
+# any date is personal only near words that say so.
+LEAST_SCORE = 0.5
 
 
 def _digits(match: Column) -> Column:
@@ -100,6 +113,8 @@ def _spans_of(kind: str, hint: str, pattern: str, score: float, near: str, text:
             (F.lit(score) + F.when(hinted, F.lit(NEAR_BONUS)).otherwise(F.lit(0.0))).alias("score"))
 
     found = F.transform(F.filter(placed, lambda s: _confirmed(kind, s["hit"])), scored)
+    if score < LEAST_SCORE:
+        found = F.filter(found, lambda s: s["score"] >= LEAST_SCORE)
     return F.when(text.rlike(hint), found).otherwise(F.array().cast(SPANS_TYPE))
 
 
@@ -126,7 +141,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out: str = "pers
     )
 
 
-def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = LEAST_SCORE) -> DataFrame:
     """``docs`` with every span of at least ``min_score`` replaced by its kind
     in angle brackets; overlapping spans become one mask, named for the first.
     Texts without spans, null ones included, stay as they are."""
@@ -149,7 +164,8 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
 
 def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: how many spans of each base kind, a SHA-256 over the base
-    spans and the list of all spans, each written ``kind:start:end``."""
+    spans, the list of all spans, each written ``kind:start:end``, their number
+    and the highest score (0 without any)."""
     found = find_personal_data(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")))
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -157,4 +173,5 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return found.select(
         F.col("id").alias(id_col), *(count(k).alias(f"n_{k}") for k in BASE_KINDS),
         F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(BASE_KINDS))), 256).alias("base_sha256"),
-        listed(F.col("personal_data")).alias("spans"))
+        listed(F.col("personal_data")).alias("spans"), F.size("personal_data").cast("long").alias("n_found"),
+        F.coalesce(F.array_max(F.transform("personal_data", lambda s: s["score"])), F.lit(0.0)).alias("top_score"))
