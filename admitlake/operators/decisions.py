@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admitlake.functions.dates import parse_listing_date
 from admitlake.functions.text import collapse_ws, empty_to_null
 from admitlake.operators.conform import term_of
-from admitlake.operators.ordering import with_running_max, with_sequence
+from admitlake.operators.ordering import range_partitions, with_running_max, with_sequence
 
 # A 29 February lies at most eight years back.
 YEARS_BACK = 8
@@ -71,14 +71,16 @@ def decision_history(records: DataFrame) -> DataFrame:
     """
     posts = records.where("url <> ''").select(
         "landing_id", "url", empty_to_null(F.col("status")).alias("status"), "landed_at").dropDuplicates(["landing_id"])
-    rows = with_sequence(posts, ["url", "landing_id"], "place")
+    # From the records: estimates for the joins below multiply their sides.
+    parts = range_partitions(records)
+    rows = with_sequence(posts, ["url", "landing_id"], "place", parts)
     before = rows.select((F.col("place") + 1).alias("place"), F.col("url").alias("url_before"), F.col("status").alias("status_before"))
     opens_url = ~F.col("url").eqNullSafe(F.col("url_before"))
     opened = rows.join(before, "place", "left").where(opens_url | ~F.col("status").eqNullSafe(F.col("status_before"))).withColumn(
         "opens_url", opens_url)
-    runs = with_sequence(opened.drop("landing_id", "url_before", "status_before"), ["place"], "run").withColumn(
+    runs = with_sequence(opened.drop("landing_id", "url_before", "status_before"), ["place"], "run", parts).withColumn(
         "first_run", F.when(F.col("opens_url"), F.col("run")))
-    runs = with_running_max(runs, ["run"], "first_run", "earlier_run")
+    runs = with_running_max(runs, ["run"], "first_run", "earlier_run", parts)
     after = runs.select((F.col("run") - 1).alias("run"), F.col("place").alias("next_place"),
                         F.when(~F.col("opens_url"), F.col("landed_at")).alias("valid_to"))
     end = rows.count()
