@@ -7,6 +7,12 @@ for each word; passages with a fifth of their words changed still share several,
 and a document that holds only a part of a passage lacks the links that reach
 beyond that part, so it does not hide the later holders of the whole.
 
+Most keys occur in one document only.  They are found by short fingerprints:
+each chunk of texts sends those of its keys, packed and sorted, to the buckets
+that compare them and gets back which ones other chunks have, too.  Only these
+keys are then joined.  A text that repeats an earlier one is told by a hash of
+all its words and joined by that alone.
+
 A key that several documents hold is matched with the first of them, so a
 passage in a million documents gives a million matches, not their square.
 Matches in the same order in both texts are chained, at a cost for the words
@@ -32,6 +38,9 @@ GAP = RUN + WINDOW  # most words between two matches of one chain
 GAP_COST = 0.1  # per word left out on either side
 WORTH = 5  # of a match besides its words, so that it outweighs a gap
 MARGIN = 48  # words around a chain into which a passage may reach
+CHUNK_DOCS, CHUNK_WORDS = 1 << 13, 400_000  # a chunk is closed at either; a longer text is a chunk by itself
+BUCKET_KEYS = 1 << 21  # about as many keys are compared by one task at a time
+PRINT_BITS = 30  # of a fingerprint inside its bucket: about one key in 500 is taken for another one
 # Words left out on each side where two texts go on alike after a change.
 STEPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2)]
 MIX, MIX_RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -56,8 +65,7 @@ def sampled_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def keys_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the sampled runs and links of a text.  A place is
-    (first word * SPAN + distance of the ends) * 2, and 1 more if the text has
-    the same key before."""
+    first word * SPAN + distance of the ends."""
     hashes, at = sampled_runs(words)
     found, places = [hashes], [at * SPAN + RUN - END]
     ends = _hashed_runs(words, END)
@@ -70,9 +78,79 @@ def keys_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places.append(at * SPAN + apart)
     hashes, at = np.concatenate(found), np.concatenate(places)
     order = np.argsort(at, kind="stable")
-    hashes, at = hashes[order], at[order] * 2 + 1
-    at[np.unique(hashes, return_index=True)[1]] -= 1
-    return hashes, at
+    return hashes[order], at[order]
+
+
+class Chunk:
+    """Keys of the texts of one chunk, given as hashed words of two bytes.
+
+    ``texts`` holds place and hash of each text of at least ``min_words``
+    words; ``doc``, ``run`` and ``at`` describe the keys of those that repeat
+    no earlier text of the chunk, in order of the texts.
+    """
+
+    def __init__(self, words: list[bytes], min_words: int):
+        long = [i for i, w in enumerate(words) if len(w) >= 2 * min_words]
+        self.texts = np.array(long, np.int64)
+        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(words[i]) for i in long), np.uint64, len(long))
+        self.n_words = np.array([len(words[i]) // 2 for i in long], np.int64)
+        own = self.texts[np.sort(np.unique(self.hashes, return_index=True)[1])]
+        keys = [keys_of(np.frombuffer(words[i], "<u2").astype(np.uint64)) for i in own]
+        self.doc = np.repeat(own, [len(k) for k, _ in keys])
+        self.run = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in keys)])
+        self.at = np.concatenate([np.zeros(0, np.int64), *(at for _, at in keys)])
+
+    def prints(self, bucket_bits: int) -> np.ndarray:
+        """Fingerprint of each key; its upper ``bucket_bits`` are the bucket."""
+        mixed = (self.run ^ (self.run >> np.uint64(32))) * MIX
+        return mixed >> np.uint64(64 - PRINT_BITS - bucket_bits)
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Rising numbers as their differences, lowest bytes first, so that the
+    bytes which are nearly all zero lie together and compress well."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0)).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4")
+    return np.cumsum(steps.ravel(), dtype=np.uint32)
+
+
+def holders(lists: list[np.ndarray]) -> list[np.ndarray]:
+    """For each number of each list (none has one twice): 0 if no other list
+    has it, 1 if only later ones have, 2 if an earlier one has."""
+    every = np.concatenate(lists)
+    order = np.argsort(every, kind="stable")
+    same = every[order[1:]] == every[order[:-1]]
+    state = np.zeros(len(every), np.uint8)
+    state[order[:-1][same]] = 1
+    state[order[1:][same]] = 2
+    return np.split(state, np.cumsum([len(x) for x in lists])[:-1])
+
+
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    first = np.zeros(len(values), bool)
+    first[np.unique(values, return_index=True)[1]] = True
+    return first
+
+
+def shared_in(chunk: Chunk, prints: np.ndarray, key_states: np.ndarray, text_states: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, hash, place and whether it is the first holder, for each key and
+    each whole text that occurs in several texts.  The states are those of the
+    distinct fingerprints and hashes in rising order.  The place of a whole
+    text is its number of words, negated."""
+    _, which, times = np.unique(chunk.hashes, return_inverse=True, return_counts=True)
+    state, whole = text_states[which], (text_states[which] > 0) | (times[which] > 1)
+    first = (state < 2) & _first_of_each(chunk.hashes)
+    copies = chunk.texts[~first]
+    _, which, times = np.unique(prints, return_inverse=True, return_counts=True)
+    key_state = key_states[which]
+    common = ((key_state > 0) | (times[which] > 1)) & ~np.isin(chunk.doc, copies)
+    doc, run, at = chunk.doc[common], chunk.run[common], chunk.at[common]
+    return (np.append(chunk.texts[whole], doc), np.append(chunk.hashes[whole], run), np.append(-chunk.n_words[whole], at),
+            np.append(first[whole], (key_state[common] < 2) & _first_of_each(run)))
 
 
 def _straight_parts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -195,35 +273,81 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
     def measure(batches: Batches) -> Batches:
+        n = 0
         for batch in batches:
             words = []
             for text in texts_of(batch, "text"):
                 split = text.encode().lower().split()
                 h = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, len(split))
                 words.append((h >> np.uint64(48)).astype("<u2").tobytes())
-            yield keep_columns(batch, ["id"], {"words": pa.array(words, pa.binary())})
+            start = size = 0
+            for end, w in enumerate(words, 1):
+                size += len(w) // 2
+                if size >= CHUNK_WORDS or end - start == CHUNK_DOCS or end == len(words):
+                    texts = pa.StructArray.from_arrays(
+                        [batch.column("id").slice(start, end - start), pa.array(words[start:end], pa.binary())], ["id", "words"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([n * CHUNK_DOCS]), pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), texts)],
+                        ["chunk", "texts"])
+                    n, start, size = n + 1, end, 0
 
-    def list_keys(batches: Batches) -> Batches:
+    id_type = docs.schema[id_col].dataType.simpleString()
+    # Rows are numbered by chunk and place in it, in the stored order.
+    chunks = materialize(spread_rows(named).mapInArrow(measure, f"chunk bigint, texts array<struct<id: {id_type}, words: binary>>")
+                         .withColumn("chunk", F.col("chunk") + F.shiftleft(F.spark_partition_id().cast("long"), 40)), "hashed_words")
+    texts = chunks.select("chunk", F.posexplode("texts")).select(
+        (F.col("chunk") + F.col("pos")).alias("row"), "col.id", "col.words")
+    n_words = texts.agg(F.sum(F.octet_length("words") / 2)).first()[0] or 0
+    bucket_bits = max(3, int(n_words // BUCKET_KEYS).bit_length())
+    words_of = chunks.select("chunk", F.col("texts.words").alias("words"))
+
+    def send_prints(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.slice(start, 100)
-                texts = [np.frombuffer(w, "<u2").astype(np.uint64) for w in part.column("words").to_pylist()]
-                keys = [keys_of(w if len(w) >= min_words else w[:0]) for w in texts]
-                rows = np.repeat(part.column("row").to_numpy(), [len(k) for k, _ in keys])
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(
-                    pa.array(np.concatenate(c).view(np.int64)) for c in zip(*keys, strict=True))], names=["row", "run", "at"])
+            for number, words in zip(batch.column("chunk").to_pylist(), batch.column("words"), strict=True):
+                chunk = Chunk(words.as_py(), min_words)
+                prints, hashes = np.unique(chunk.prints(bucket_bits)), np.unique(chunk.hashes)
+                key_bucket, text_bucket = prints >> np.uint64(PRINT_BITS), hashes >> np.uint64(64 - bucket_bits)
+                prints &= np.uint64((1 << PRINT_BITS) - 1)
+                buckets = np.union1d(key_bucket, text_bucket)
+                cut = lambda values, by: [values[low:high] for low, high in zip(
+                    np.searchsorted(by, buckets), np.searchsorted(by, buckets, "right"), strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(buckets.astype(np.int32)), pa.array(np.full(len(buckets), number)),
+                    pa.array([pack_sorted(p) for p in cut(prints, key_bucket)], pa.binary()),
+                    pa.array([h.tobytes() for h in cut(hashes, text_bucket)], pa.binary())], ["bucket", "chunk", "keys", "texts"])
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("chunk")
+        keys = holders([unpack_sorted(k) for k in bucket["keys"].to_pylist()])
+        whole = holders([np.frombuffer(t, np.uint64) for t in bucket["texts"].to_pylist()])
+        # Two bits for each key.
+        packed = [np.packbits(np.stack([k > 0, k > 1], 1)).tobytes() for k in keys]
+        return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"], "n": pa.array([len(k) for k in keys], pa.int32()),
+                         "keys": pa.array(packed, pa.binary()), "texts": pa.array([t.tobytes() for t in whole], pa.binary())})
+
+    states = (
+        words_of.mapInArrow(send_prints, "bucket int, chunk bigint, keys binary, texts binary")
+        .groupBy("bucket").applyInArrow(compare, "chunk bigint, bucket int, n int, keys binary, texts binary")
+        .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "keys", "texts"))).alias("states"))
+    )
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = materialize(spread_rows(named).mapInArrow(measure, f"id {id_type}, words binary").withColumn(
-        "row", F.monotonically_increasing_id()), "hashed_words")
-    # Keys are several times as large as the words, so they are made again for each use instead of being stored.
-    runs = texts.select("row", "words").mapInArrow(list_keys, "row bigint, run bigint, at bigint")
-    # Written first: a join in the same stage as the grouping could not split a very common run.
-    first = materialize(runs.where("at % 2 = 0").groupBy("run").agg(
-        F.min("row").alias("other"), F.min_by("at", "row").alias("y"), F.max("row").alias("last")).where(
-        "other != last").drop("last"), "shared_runs")
-    matches = runs.join(first, "run").where("row != other").groupBy("row").agg(F.collect_list(
-        F.struct("other", "y", F.col("at").alias("x"))).alias("m"))
+    def list_shared(batches: Batches) -> Batches:
+        for batch in batches:
+            for number, words, found in zip(*(batch.column(c) for c in ("chunk", "words", "states")), strict=True):
+                chunk, found = Chunk(words.as_py(), min_words), found.as_py()
+                key_states = np.concatenate([np.unpackbits(
+                    np.frombuffer(s["keys"], np.uint8), count=2 * s["n"]).reshape(-1, 2).sum(1) for s in found])
+                text_states = np.frombuffer(b"".join(s["texts"] for s in found), np.uint8)
+                doc, run, at, first = shared_in(chunk, chunk.prints(bucket_bits), key_states, text_states)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc + number.as_py()), pa.array(run.view(np.int64)), pa.array(at), pa.array(first)],
+                    ["row", "run", "at", "first"])
+
+    shared = materialize(words_of.join(states, "chunk").mapInArrow(
+        list_shared, "row bigint, run bigint, at bigint, first boolean"), "shared_keys")
+    matches = shared.where("not first").join(
+        shared.where("first").select("run", F.col("row").alias("other"), F.col("at").alias("y")), "run").where(
+        "row != other").groupBy("row").agg(F.collect_list(F.struct("other", "y", F.col("at").alias("x"))).alias("m"))
 
     def chain(batches: Batches) -> Batches:
         for batch in batches:
@@ -232,8 +356,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             ends = np.cumsum(lists.value_lengths().to_numpy())
             found = []
             for row, low, high in zip(rows, np.append(0, ends[:-1]), ends, strict=True):
+                if x[low] < 0:  # a whole text; it has no other match
+                    found.append((row, int(other[low]), 0, -int(x[low]), 0, -int(y[low])))
+                    continue
                 # Both ends of each match, by document and place.
-                (x0, x_apart), (y0, y_apart) = (np.divmod(c[low:high] // 2, SPAN) for c in (x, y))
+                (x0, x_apart), (y0, y_apart) = (np.divmod(c[low:high], SPAN) for c in (x, y))
                 ends_of = np.stack([np.tile(other[low:high], 2), np.append(x0, x0 + x_apart), np.append(y0, y0 + y_apart)])
                 o, xs, ys = ends_of[:, np.lexsort(ends_of[::-1])]
                 new = np.append(True, (np.diff(o) != 0) | (np.diff(xs) != 0) | (np.diff(ys) != 0))
@@ -250,9 +377,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     side = lambda low, high: F.substring("words", F.greatest(F.col(low) - MARGIN, F.lit(0)).cast("int") * 2 + 1, (
         F.col(high) + MARGIN - F.greatest(F.col(low) - MARGIN, F.lit(0))).cast("int") * 2)
     sides = (
-        chained.join(texts.select(F.col("row").alias("other"), F.col("id").alias("other_id"), "words"), "other")
+        chained.join(texts.withColumnsRenamed({"row": "other", "id": "other_id"}), "other")
         .select("row", "other_id", "x", "x_end", "y", "y_end", side("y", "y_end").alias("theirs"))
-        .join(texts.select("row", "id", "words"), "row")
+        .join(texts, "row")
         .select("id", "other_id", "x", "x_end", "y", "y_end", "theirs", side("x", "x_end").alias("ours"))
     )
 
