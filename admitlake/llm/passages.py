@@ -53,32 +53,30 @@ def _hashed_runs(words: np.ndarray, length: int) -> np.ndarray:
     return runs
 
 
-def sampled_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the runs that are least in some window."""
-    runs = _hashed_runs(words, RUN)
-    if not len(runs):
-        return runs, np.zeros(0, int)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, len(runs)))
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return runs[at], at
-
-
-def keys_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sampled runs and links of a text.  A place is
-    first word * SPAN + distance of the ends."""
-    hashes, at = sampled_runs(words)
-    found, places = [hashes], [at * SPAN + RUN - END]
-    ends = _hashed_runs(words, END)
-    right = (ends ^ (ends >> np.uint64(31))) * MIX_RIGHT
+def keys_of(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, distance of the ends and hash of each sampled run and link
+    of texts laid end to end, in order.  No key reaches over an end."""
+    end_of = np.repeat(ends, np.diff(ends, prepend=0))
+    found = []
+    if len(words) >= RUN + WINDOW - 1:  # runs that are least in some window
+        runs = _hashed_runs(words, RUN)
+        least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(1)
+        start = np.arange(len(least))
+        at = np.unique((start + least)[start + RUN + WINDOW - 1 <= end_of[:len(least)]])
+        found.append((at, np.full(len(at), RUN - END), runs[at]))
+    parts = _hashed_runs(words, END)
+    right = (parts ^ (parts >> np.uint64(31))) * MIX_RIGHT
     few = np.uint64(2**64 // (SPAN - END))
-    for apart in range(END, min(SPAN, len(ends))):
-        links = ends[:-apart] + right[apart:]
+    for apart in range(END, min(SPAN, len(parts))):
+        links = parts[:-apart] + right[apart:]
         at = np.flatnonzero(links < few)
-        found.append(links[at])
-        places.append(at * SPAN + apart)
-    hashes, at = np.concatenate(found), np.concatenate(places)
-    order = np.argsort(at, kind="stable")
-    return hashes[order], at[order]
+        at = at[at + apart + END <= end_of[at]]
+        found.append((at, np.full(len(at), apart), links[at]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at, apart, hashes = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(at * SPAN + apart, kind="stable")
+    return at[order], apart[order], hashes[order]
 
 
 class Chunk:
@@ -86,7 +84,8 @@ class Chunk:
 
     ``texts`` holds place and hash of each text of at least ``min_words``
     words; ``doc``, ``run`` and ``at`` describe the keys of those that repeat
-    no earlier text of the chunk, in order of the texts.
+    no earlier text of the chunk, in order of the texts.  A key's place is
+    first word * SPAN + distance of the ends.
     """
 
     def __init__(self, words: list[bytes], min_words: int):
@@ -95,10 +94,11 @@ class Chunk:
         self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(words[i]) for i in long), np.uint64, len(long))
         self.n_words = np.array([len(words[i]) // 2 for i in long], np.int64)
         own = self.texts[np.sort(np.unique(self.hashes, return_index=True)[1])]
-        keys = [keys_of(np.frombuffer(words[i], "<u2").astype(np.uint64)) for i in own]
-        self.doc = np.repeat(own, [len(k) for k, _ in keys])
-        self.run = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in keys)])
-        self.at = np.concatenate([np.zeros(0, np.int64), *(at for _, at in keys)])
+        ends = np.cumsum([len(words[i]) // 2 for i in own], dtype=np.int64)
+        at, apart, self.run = keys_of(np.frombuffer(b"".join(words[i] for i in own), "<u2").astype(np.uint64), ends)
+        text = np.searchsorted(ends, at, "right")
+        self.doc = own[text]
+        self.at = (at - np.append(0, ends)[text]) * SPAN + apart
 
     def prints(self, bucket_bits: int) -> np.ndarray:
         """Fingerprint of each key; its upper ``bucket_bits`` are the bucket."""

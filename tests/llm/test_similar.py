@@ -125,6 +125,32 @@ def test_passages_with_evenly_spread_changes(spark):
     assert [case for i, case in enumerate(cases) if 2 * i not in pairs] == []
 
 
+def test_most_passages_near_both_limits_are_found(spark):
+    """50 to 60 words, about every sixth changed at random places."""
+    rng = random.Random(12)
+    texts, near = [], set()
+    while len(near) < 200:
+        passage = sentence(rng, rng.randint(50, 60)).split()
+        other = [f"new{i}" if rng.random() < 0.17 else word for i, word in enumerate(passage)]
+        same = sum(a == b for a, b in zip(passage, other))
+        if same >= 40 and 0.8 <= same / len(passage) <= 0.9 and passage[0] == other[0] and passage[-1] == other[-1]:
+            near.add(len(texts))
+            texts += [" ".join([sentence(rng, 30), *p, sentence(rng, 30)]) for p in (passage, other)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    pairs = {min(r.doc_id, r.other_id) for r in found.collect() if r.doc_id // 2 == r.other_id // 2}
+    assert len(pairs & near) >= 0.9 * len(near), len(pairs & near)
+
+
+def test_keys_shared_by_chunks_are_told_from_others():
+    rng = np.random.default_rng(1)
+    lists = [np.unique(rng.integers(0, 2**30, 500).astype(np.uint64)) for _ in range(3)]
+    lists[2] = np.union1d(lists[2], lists[0][:50])
+    assert all(np.array_equal(passages.unpack_sorted(passages.pack_sorted(x)), x) for x in lists)
+    for i, states in enumerate(passages.holders(lists)):
+        before, after = np.concatenate([[], *lists[:i]]), np.concatenate([[], *lists[i + 1:]])
+        assert np.array_equal(states, np.where(np.isin(lists[i], before), 2, np.isin(lists[i], after)))
+
+
 def test_two_passages_with_other_text_between(spark):
     rng = random.Random(10)
     one, two = sentence(rng, 45), sentence(rng, 45)
