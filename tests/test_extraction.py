@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from admitlake.operators import audit, extraction
 
 # One listing entry made up for the test: marker row, badge row and comment row.
@@ -112,3 +114,11 @@ def test_insert_paths_agree(spark):
     a = loading.new_rows(stored, batch, ["landing_id"]).collect()
     b = loading.new_rows(stored, batch, ["landing_id"], broadcast_rows=0).collect()
     assert sorted(r.landing_id for r in a) == sorted(r.landing_id for r in b) == [4, 6]
+
+
+def test_parsed_pages_leave_a_task_in_small_batches():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": ["<table><tr><td>x</table>"] * 1000})
+    parsed = list(extraction._read_pages(iter([pages])))
+    assert max(b.num_rows for b in parsed) <= extraction.PAGES_AT_ONCE < 100
+    assert [i for b in parsed for i in b.column("page_id").to_pylist()] == list(range(1000))
+    assert all(r[0]["cells"][0]["text"] == "x" for b in parsed for r in b.column("rows").to_pylist())
