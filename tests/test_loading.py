@@ -134,3 +134,15 @@ def test_ingest_pages_adds_new_crawled_entries_unstandardized(spark, data_root,
     assert sorted(r.url for r in added if r.url is not None) == sorted(new_urls)
     assert sum(r.url is None for r in added) == sum(r.url in (None, "") for r in crawled)
     assert all(r.llm_generated_program is None and r.llm_generated_university is None for r in added)
+
+
+def test_refresh_compresses_what_its_stages_write(spark, data_root):
+    from admitlake.plans import pipeline_jobs
+    from admitlake.session import shared_work_root
+    from admitlake.sources.tables import list_dir
+
+    pipeline_jobs.refresh_applicants_from_records(spark, f"{data_root}/sf0.001")
+    runs = f"{shared_work_root(spark)}/admitlake/refresh_applicants"
+    for stage in ("clean", "standardized"):
+        files = [n for n in list_dir(spark, f"{runs}/{list_dir(spark, runs)[-1]}/{stage}") if n.startswith("part-")]
+        assert files and all(n.endswith(".json.gz") for n in files)
