@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from admitlake.operators import audit, extraction
 
@@ -122,3 +123,10 @@ def test_parsed_pages_leave_a_task_in_small_batches():
     assert max(b.num_rows for b in parsed) <= extraction.PAGES_AT_ONCE < 100
     assert [i for b in parsed for i in b.column("page_id").to_pylist()] == list(range(1000))
     assert all(r[0]["cells"][0]["text"] == "x" for b in parsed for r in b.column("rows").to_pylist())
+
+
+def test_many_pages_are_dealt_to_more_tasks(spark):
+    pages = spark.range(2100, numPartitions=1).select(
+        F.col("id").alias("page_id"), F.lit("<table><tr><td>x</table>").alias("html"))
+    entries = extraction.listing_entries(pages)
+    assert entries.rdd.getNumPartitions() >= 2100 / extraction.PAGES_A_TASK
