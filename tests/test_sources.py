@@ -29,6 +29,15 @@ def test_scan_json_records_lenient_and_strict(spark):
     assert json_records.scan_json_records(spark, f"{root}/missing").count() == 0
 
 
+def test_arrays_over_several_lines(spark):
+    root = new_job_dir(spark, "json-lines-in")
+    spark.createDataFrame([("a.json", line) for line in ('[{"gpa": "1"},', ' {"gpa":', '  "2"}]')], "source_file string, value string"
+                          ).coalesce(1).write.partitionBy("source_file").text(root)
+    for mode in (json_records.LENIENT, json_records.STRICT):
+        rows = json_records.scan_json_records(spark, root, mode).collect()
+        assert sorted((r.source_file, r.pos, r.gpa) for r in rows) == [("a.json", 0, "1"), ("a.json", 1, "2")]
+
+
 def test_scan_json_envelopes(spark):
     payloads = spark.createDataFrame([
         ("list", '[{"b": 1, "a": "x"}, "s", 5, null]'), ("rows", '{"rows": [{"z": 1}]}'),
